@@ -204,13 +204,14 @@ def classify_risk(flags: DataFrame) -> DataFrame:
 def never_pay_report(classes: DataFrame) -> DataFrame:
     """Latest verdict per loan and borrower: the latest close date, then the
     latest observation, the highest latest DPD and the first status; the
-    remaining columns break any tie left so reruns pick the same row."""
+    remaining snapshot columns break any tie left so reruns pick the same
+    row. The verdict itself is not a tie-breaker, so the row chosen does not
+    depend on the tolerance."""
     order = Window.partitionBy(*KEY).orderBy(
         F.col("close_date").desc(),
         F.col("last_observed_on").desc_nulls_last(),
         F.col("latest_dpd").desc_nulls_last(),
         F.col("credit_status").asc_nulls_last(),
-        F.col("never_pay").desc_nulls_last(),
         F.col("dpd").desc_nulls_last(),
         F.col("balance").desc_nulls_last(),
         F.col("amount").desc_nulls_last(),

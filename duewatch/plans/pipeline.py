@@ -113,6 +113,12 @@ class EarlyDefaultRun:
         self._frames[name] = df
         return df
 
+    def provide(self, name: str, df: DataFrame) -> "EarlyDefaultRun":
+        """Uses ``df`` as stage ``name`` instead of building it (for scoped
+        recomputations such as merging a few close dates)."""
+        self._frames[name] = df
+        return self
+
     def run(self, through: str = "early_default_report") -> DataFrame:
         """Builds every stage table up to ``through`` in dependency order."""
         for name in STAGE_TABLES:

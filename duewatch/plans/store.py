@@ -87,6 +87,14 @@ class StageStore:
             self._manifest = {r.stage: (r.fingerprint, r.state, r.schema_json) for r in rows}
         return self._manifest
 
+    def begin(self, stage: str, fingerprint: str, schema_json: str) -> None:
+        """Marks ``stage`` as being written; until ``finish`` it is never reused."""
+        self._record(stage, fingerprint, "building", schema_json)
+
+    def finish(self, stage: str, fingerprint: str, schema_json: str) -> None:
+        """Marks ``stage`` as completely written by the run ``fingerprint``."""
+        self._record(stage, fingerprint, "done", schema_json)
+
     def _record(self, stage: str, fingerprint: str, state: str, schema_json: str) -> None:
         row = self.spark.createDataFrame(
             [(fingerprint, state, schema_json)], "fingerprint string, state string, schema_json string"
@@ -116,12 +124,12 @@ class StageStore:
     ) -> DataFrame:
         """Writes ``df`` as the whole stage table, replacing any earlier one."""
         schema_json = df.schema.json()
-        self._record(stage, fingerprint, "building", schema_json)
+        self.begin(stage, fingerprint, schema_json)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(stage))
-        self._record(stage, fingerprint, "done", schema_json)
+        self.finish(stage, fingerprint, schema_json)
         self.register(stage, partition_by)
         return self.read(stage)
 
@@ -130,14 +138,14 @@ class StageStore:
     ) -> DataFrame:
         """Replaces only the partitions present in ``df``; the others stay."""
         schema_json = self.manifest()[stage][2]
-        self._record(stage, fingerprint, "building", schema_json)
+        self.begin(stage, fingerprint, schema_json)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(stage))
         )
-        self._record(stage, fingerprint, "done", schema_json)
+        self.finish(stage, fingerprint, schema_json)
         self.register(stage, partition_by)
         return self.read(stage)
 
