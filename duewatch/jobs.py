@@ -20,6 +20,8 @@ from duewatch.plans import batch
 from duewatch.plans.pipeline import EarlyDefaultRun
 from duewatch.plans.store import store_for
 from duewatch.sources import read_inputs, read_table
+from duewatch.streaming import incremental
+from duewatch.streaming import queries as streaming
 
 DEFAULT = RunConfig()
 REPLAY_AS_OF = dt.date(2024, 7, 1)
@@ -381,3 +383,34 @@ def borrower_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def co_borrowed_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Loans carried under more than one borrower."""
     return quality.co_borrowed_loans(_lazy(spark, folder).stage("portfolio"))
+
+
+# -- streaming -------------------------------------------------------------------------
+def stream_latest_observation(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest observation maintained while the history streams in."""
+    view = streaming.latest_observation_view(spark, DEFAULT)
+    return incremental.run_to_end(incremental.history_stream(spark, folder), view)
+
+
+def stream_first_payment_window(spark: SparkSession, folder: str) -> DataFrame:
+    """First payment window maintained while the history streams in."""
+    view = streaming.stage_view(spark, folder, "first_payment_window", DEFAULT)
+    return incremental.run_to_end(incremental.history_stream(spark, folder), view)
+
+
+def stream_daily_late_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily late loans per product maintained while the history streams in."""
+    view = streaming.daily_late_loans_view(spark)
+    return incremental.run_to_end(incremental.history_stream(spark, folder), view)
+
+
+def stream_history_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The history stream without exact repeated rows (written as a table)."""
+    view = streaming.history_dedup_view(spark)
+    return incremental.run_to_end(incremental.history_stream(spark, folder), view)
+
+
+def stream_early_default_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated report maintained while the history streams in."""
+    view = streaming.stage_view(spark, folder, "early_default_report", DEFAULT)
+    return incremental.run_to_end(incremental.history_stream(spark, folder), view)
