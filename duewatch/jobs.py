@@ -37,6 +37,14 @@ def _staged(spark: SparkSession, folder: str, cfg: RunConfig = DEFAULT) -> Early
     return EarlyDefaultRun(read_inputs(spark, folder), cfg, store_for(spark, folder, "run"))
 
 
+def _published(spark: SparkSession, folder: str, stage: str) -> DataFrame:
+    """Writes ``stage`` and everything upstream of it; returns the table."""
+    run = _staged(spark, folder)
+    df = run.stage(stage)
+    run.store.wait()
+    return df
+
+
 # -- lookups and snapshots ---------------------------------------------------
 def closing_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Closing process dates the run uses."""
@@ -86,7 +94,7 @@ def card_first_due_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolio stage table (written)."""
-    return _staged(spark, folder).stage("portfolio")
+    return _published(spark, folder, "portfolio")
 
 
 # -- first and second payment default ----------------------------------------
@@ -102,7 +110,7 @@ def first_payment_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_payment_default(spark: SparkSession, folder: str) -> DataFrame:
     """The first payment default stage table (written)."""
-    return _staged(spark, folder).stage("first_payment_default")
+    return _published(spark, folder, "first_payment_default")
 
 
 def second_default_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +125,12 @@ def second_payment_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def second_payment_default(spark: SparkSession, folder: str) -> DataFrame:
     """The second payment default stage table (written)."""
-    return _staged(spark, folder).stage("second_payment_default")
+    return _published(spark, folder, "second_payment_default")
 
 
 def combined_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """First-default rows with the second-default flag (written)."""
-    return _staged(spark, folder).stage("combined_defaults")
+    return _published(spark, folder, "combined_defaults")
 
 
 def spd_excluding_first_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,12 +154,12 @@ def latest_observation(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """The latest status stage table (written)."""
-    return _staged(spark, folder).stage("latest_status")
+    return _published(spark, folder, "latest_status")
 
 
 def payment_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """The payment evidence stage table (written)."""
-    return _staged(spark, folder).stage("payment_evidence")
+    return _published(spark, folder, "payment_evidence")
 
 
 def never_pay_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +174,7 @@ def risk_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def never_pay_report(spark: SparkSession, folder: str) -> DataFrame:
     """The never-pay stage table (written)."""
-    return _staged(spark, folder).stage("never_pay_report")
+    return _published(spark, folder, "never_pay_report")
 
 
 def payment_evidence_any_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +197,7 @@ def never_pay_tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
 # -- report ----------------------------------------------------------------------
 def early_default_report(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated report table (written)."""
-    return _staged(spark, folder).stage("early_default_report")
+    return _published(spark, folder, "early_default_report")
 
 
 def early_default_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,4 +98,5 @@ def merge_close_dates(run: EarlyDefaultRun, first_day: dt.date, last_day: dt.dat
         .provide("product_families", run.stage("product_families"))
     )
     rows = scoped.stage("portfolio")
+    run.store.wait()
     return run.store.replace_partitions("portfolio", rows, run.fingerprint, PARTITIONS["portfolio"])

@@ -125,6 +125,8 @@ class EarlyDefaultRun:
             self.stage(name)
             if name == through:
                 break
+        if self.store is not None:
+            self.store.wait()
         return self.stage(through)
 
     # -- lookups -----------------------------------------------------------

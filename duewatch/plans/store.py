@@ -4,15 +4,22 @@ Every stage is a Parquet table under ``root/<stage>``. A small manifest table
 (``root/_manifest/stage=<stage>``) records, per stage, the fingerprint of the
 run that wrote it and whether the write finished:
 
-1. the manifest entry is set to ``building`` before the stage is written;
+1. if the manifest says the stage is ``done`` for this very fingerprint (it
+   is being rebuilt because an upstream stage was), the entry is first set to
+   ``building``; any other entry already fails the reuse test below, so the
+   extra write is skipped;
 2. the stage is written with ``mode("overwrite")`` (Spark's committer makes
    the files visible only at job commit);
 3. the entry is set to ``done`` with the run's fingerprint.
 
-A run stopped anywhere leaves at most one stage in ``building``. A restart
-with the same inputs and parameters reuses ``done`` stages whose fingerprint
-matches and whose upstream stages were reused as well; every other stage is
-rebuilt whole. No stage ever holds rows of two runs.
+A run stopped anywhere leaves at most one stage whose entry does not say
+``done`` with the current fingerprint. A restart with the same inputs and
+parameters reuses ``done`` stages whose fingerprint matches and whose
+upstream stages were reused as well; every other stage is rebuilt whole. No
+stage ever holds rows of two runs.
+
+Catalog registration and column statistics run on a background thread so
+they overlap the next stage; ``wait`` joins them.
 
 Downstream stages always read the written table back, which cuts the lineage
 at each stage: a lost executor recomputes from the last written stage, not
@@ -23,6 +30,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +71,8 @@ class StageStore:
     database: str | None = None
     collect_stats: bool = True
     _manifest: dict | None = field(default=None, repr=False)
+    _pending: list[Future] = field(default_factory=list, repr=False)
+    _pool: ThreadPoolExecutor | None = field(default=None, repr=False)
 
     def path(self, stage: str) -> str:
         return f"{self.root.rstrip('/')}/{stage}"
@@ -124,13 +134,14 @@ class StageStore:
     ) -> DataFrame:
         """Writes ``df`` as the whole stage table, replacing any earlier one."""
         schema_json = df.schema.json()
-        self.begin(stage, fingerprint, schema_json)
+        if self.is_done(stage, fingerprint):
+            self.begin(stage, fingerprint, schema_json)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(stage))
         self.finish(stage, fingerprint, schema_json)
-        self.register(stage, partition_by)
+        self.register_later(stage, partition_by)
         return self.read(stage)
 
     def replace_partitions(
@@ -146,9 +157,24 @@ class StageStore:
             .parquet(self.path(stage))
         )
         self.finish(stage, fingerprint, schema_json)
-        self.register(stage, partition_by)
+        self.register_later(stage, partition_by)
+        self.wait()
         return self.read(stage)
 
+    def register_later(self, stage: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Registers the stage on a background thread."""
+        if not self.database:
+            return
+        if self._pool is None:
+            self._pool = ThreadPoolExecutor(max_workers=1, thread_name_prefix="stage-stats")
+        self._pending.append(self._pool.submit(self.register, stage, partition_by))
+
+    def wait(self) -> None:
+        """Waits for pending registrations; re-raises the first failure."""
+        pending, self._pending = self._pending, []
+        for f in pending:
+            f.result()
+
     def register(self, stage: str, partition_by: tuple[str, ...] = ()) -> None:
         """Makes the stage a catalog table and collects its column statistics."""
         if not self.database:
