@@ -317,7 +317,7 @@ def input_validation(spark: SparkSession, folder: str) -> DataFrame:
     run = _lazy(spark, folder)
     counts = quality.input_validation(
         run.inputs.finance_loans, run.inputs.cards, run.inputs.instalment_loans,
-        run.inputs.history, lookups.bounded_broadcast(run.stage("product_lookup"), run.cfg.broadcast_max_rows),
+        run.inputs.history, run.stage("lookup_broadcast"),
         run.cfg,
     )
     store = store_for(spark, folder, "checks")
@@ -329,9 +329,8 @@ def snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     run = _lazy(spark, folder)
     rows = quality.snapshot_quarantine(
         run.inputs.finance_loans, run.inputs.cards, run.inputs.instalment_loans,
-        run.stage("closes_broadcast"), run.stage("family_lookup").select(
-            F.col("name_key").alias("raw_product"), F.col("family").alias("product")
-        ),
+        run.stage("closes_broadcast"),
+        lookups.bounded_broadcast(run.stage("product_families"), run.cfg.broadcast_max_rows),
         run.stage("card_first_due_inference"), run.cfg,
     )
     store = store_for(spark, folder, "checks")

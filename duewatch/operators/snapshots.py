@@ -79,19 +79,3 @@ def unify_portfolio(*snapshots: DataFrame) -> DataFrame:
         out = out.unionByName(df.select(SNAPSHOT))
     return out
 
-
-def instalment_snapshots_by_raw_name(
-    loans: DataFrame, closes: DataFrame, families: DataFrame, cfg: RunConfig
-) -> DataFrame:
-    """As ``instalment_snapshots``, but looks the family up by exact raw name in
-    a ``name_key -> family`` table of every raw name already resolved (the
-    product families stage), so the large side needs no normalisation."""
-    df = _on_closing_dates(loans, closes, cfg).select(
-        "close_date",
-        clean_long("borrower_id", cfg.junk_characters).alias("borrower_id"),
-        parse_long("loan_id").alias("loan_id"),
-        "balance", "dpd", "opened_on", "scheduled_first_due", "product", "amount",
-    )
-    joined = df.join(families, df["product"] == families["name_key"], "left")
-    out = joined.drop("product", "name_key").withColumnRenamed("family", "product")
-    return payment_schedule(out, cfg).select(SNAPSHOT)

@@ -95,7 +95,6 @@ def merge_close_dates(run: EarlyDefaultRun, first_day: dt.date, last_day: dt.dat
         EarlyDefaultRun(run.inputs, run.cfg)
         .provide("closing_dates", run.stage("closing_dates").filter(window))
         .provide("closes_broadcast", closes)
-        .provide("product_families", run.stage("product_families"))
     )
     rows = scoped.stage("portfolio")
     run.store.wait()

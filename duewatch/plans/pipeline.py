@@ -9,7 +9,9 @@ the written table back; stages a stopped run already finished are reused.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,8 @@ class EarlyDefaultRun:
         self.rebuilt: list[str] = []
         self.reused: list[str] = []
         self._fingerprint: str | None = None
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
 
     # -- bookkeeping -------------------------------------------------------
     @property
@@ -75,7 +79,7 @@ class EarlyDefaultRun:
 
     def dependencies(self, name: str) -> tuple[str, ...]:
         deps = {
-            "portfolio": ("closing_dates", "product_families"),
+            "portfolio": ("closing_dates",),
             "first_due_snapshots": ("portfolio", "closing_dates"),
             "first_payment_default": ("first_due_snapshots",),
             "second_default_candidates": ("portfolio",)
@@ -92,10 +96,21 @@ class EarlyDefaultRun:
         }
         return deps.get(name, ())
 
+    def _lock(self, name: str) -> threading.Lock:
+        with self._locks_guard:
+            return self._locks.setdefault(name, threading.Lock())
+
     def stage(self, name: str) -> DataFrame:
-        """The named stage or intermediate frame."""
+        """The named stage or intermediate frame (built once, also when
+        several threads ask for it)."""
         if name in self._frames:
             return self._frames[name]
+        with self._lock(name):
+            if name not in self._frames:
+                self._frames[name] = self._build(name)
+        return self._frames[name]
+
+    def _build(self, name: str) -> DataFrame:
         builder: Callable[[], DataFrame] = getattr(self, f"_build_{name}")
         if self.store is not None and name in STAGE_TABLES:
             deps = self.dependencies(name)
@@ -108,10 +123,8 @@ class EarlyDefaultRun:
             else:
                 df = self.store.write(name, builder(), self.fingerprint, PARTITIONS.get(name, ()))
                 self.rebuilt.append(name)
-        else:
-            df = builder()
-        self._frames[name] = df
-        return df
+            return df
+        return builder()
 
     def provide(self, name: str, df: DataFrame) -> "EarlyDefaultRun":
         """Uses ``df`` as stage ``name`` instead of building it (for scoped
@@ -119,16 +132,31 @@ class EarlyDefaultRun:
         self._frames[name] = df
         return self
 
-    def run(self, through: str = "early_default_report") -> DataFrame:
-        """Builds every stage table up to ``through`` in dependency order."""
-        for name in STAGE_TABLES:
-            self.stage(name)
-            if name == through:
-                break
+    def run(self, through: str = "early_default_report", parallel: int = 3) -> DataFrame:
+        """Builds every stage table up to ``through``.
+
+        Stages whose inputs are ready run concurrently (up to ``parallel`` at
+        a time): after the portfolio, the never-pay branch and the first and
+        second payment default branch do not depend on each other, and Spark
+        runs jobs submitted from several threads side by side.
+        """
+        wanted = list(STAGE_TABLES[: STAGE_TABLES.index(through) + 1])
+        with ThreadPoolExecutor(max_workers=max(1, parallel), thread_name_prefix="stage") as pool:
+            futures = {}
+            for name in wanted:  # dependency order: a stage's inputs are submitted first
+                deps = [futures[d] for d in self.dependencies(name) if d in futures]
+                futures[name] = pool.submit(self._after, deps, name)
+            for name in wanted:
+                futures[name].result()
         if self.store is not None:
             self.store.wait()
         return self.stage(through)
 
+    def _after(self, deps: list, name: str) -> DataFrame:
+        for d in deps:
+            d.result()
+        return self.stage(name)
+
     # -- lookups -----------------------------------------------------------
     def _build_closing_dates(self) -> DataFrame:
         return lookups.closing_dates(self.inputs.calendar, self.cfg)
@@ -140,13 +168,10 @@ class EarlyDefaultRun:
         return lookups.product_lookup(self.inputs.product_map)
 
     def _build_product_families(self) -> DataFrame:
-        lookup = lookups.bounded_broadcast(self.stage("product_lookup"), self.cfg.broadcast_max_rows)
-        return lookups.product_families(self.inputs.instalment_loans, lookup)
+        return lookups.product_families(self.inputs.instalment_loans, self.stage("lookup_broadcast"))
 
-    def _build_family_lookup(self) -> DataFrame:
-        fam = self.stage("product_families").filter(F.col("raw_product").isNotNull())
-        fam = fam.select(F.col("raw_product").alias("name_key"), F.col("product").alias("family"))
-        return lookups.bounded_broadcast(fam, self.cfg.broadcast_max_rows)
+    def _build_lookup_broadcast(self) -> DataFrame:
+        return lookups.bounded_broadcast(self.stage("product_lookup"), self.cfg.broadcast_max_rows)
 
     # -- portfolio ---------------------------------------------------------
     def _build_finance_snapshots(self) -> DataFrame:
@@ -158,9 +183,9 @@ class EarlyDefaultRun:
         return snapshots.card_snapshots(self.inputs.cards, self.stage("closes_broadcast"), self.cfg)
 
     def _build_instalment_snapshots(self) -> DataFrame:
-        return snapshots.instalment_snapshots_by_raw_name(
+        return snapshots.instalment_snapshots(
             self.inputs.instalment_loans, self.stage("closes_broadcast"),
-            self.stage("family_lookup"), self.cfg,
+            self.stage("lookup_broadcast"), self.cfg,
         )
 
     def _build_unified_snapshots(self) -> DataFrame:

@@ -21,10 +21,10 @@ def test_second_run_replaces_and_reuses(spark, sf0001):
     store = _store(spark, "rerun")
     first = EarlyDefaultRun(read_inputs(spark, sf0001), RunConfig(), store)
     a = rows(first.run().toPandas())
-    assert first.rebuilt == list(STAGE_TABLES)
+    assert sorted(first.rebuilt) == sorted(STAGE_TABLES)
     second = EarlyDefaultRun(read_inputs(spark, sf0001), RunConfig(), StageStore(spark, store.root))
     b = rows(second.run().toPandas())
-    assert second.reused == list(STAGE_TABLES)
+    assert sorted(second.reused) == sorted(STAGE_TABLES)
     assert a == b
     # Other parameters: every stage is rebuilt and replaced, not appended to.
     third = EarlyDefaultRun(read_inputs(spark, sf0001), RunConfig(tolerance_days=0), StageStore(spark, store.root))
@@ -50,7 +50,7 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, sf0001):
     assert fresh.left_unfinished() == ["second_default_candidates"]
     resumed = EarlyDefaultRun(read_inputs(spark, sf0001), RunConfig(), fresh)
     resumed.run()
-    assert resumed.reused == list(STAGE_TABLES[:5])
+    assert sorted(resumed.reused) == sorted(STAGE_TABLES[:5])
     assert "second_default_candidates" in resumed.rebuilt
     for s in STAGE_TABLES:
         assert rows(fresh.read(s).toPandas()) == expected[s], s
