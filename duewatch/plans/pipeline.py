@@ -63,18 +63,30 @@ class EarlyDefaultRun:
     # -- bookkeeping -------------------------------------------------------
     @property
     def fingerprint(self) -> str:
-        """Identifies the inputs (their files) and every result-changing parameter."""
+        """Identifies the inputs and every result-changing parameter.
+
+        The inputs are identified by the path, size and modification time of
+        each of their files, hashed on the executors into one number (one
+        small job; file contents are not read), so rewriting a table in
+        place changes the fingerprint.
+        """
         if self._fingerprint is None:
-            files = []
-            for df in (
+            frames = (
                 self.inputs.calendar, self.inputs.product_map, self.inputs.finance_loans,
                 self.inputs.cards, self.inputs.instalment_loans, self.inputs.history,
-            ):
-                try:
-                    files.extend(sorted(df.inputFiles()))
-                except Exception:
-                    files.append(repr(df.schema))
-            self._fingerprint = stable_hash("|".join(files) + "||" + self.cfg.fingerprint(), 24)
+            )
+            files = sorted({f for df in frames for f in df.inputFiles()})
+            spark = self.inputs.history.sparkSession
+            meta = (
+                spark.read.format("binaryFile").load(files)
+                .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+                .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h"))
+                .first()
+            ) if files else None
+            listing = f"{len(files)}:{meta.n}:{meta.h}" if meta else "no-files"
+            self._fingerprint = stable_hash(
+                "|".join(files) + "||" + listing + "||" + self.cfg.fingerprint(), 24
+            )
         return self._fingerprint
 
     def dependencies(self, name: str) -> tuple[str, ...]:

@@ -82,3 +82,17 @@ def test_merge_close_dates_equals_full_portfolio(spark, sf0001):
     expected = EarlyDefaultRun(inputs, RunConfig()).stage("portfolio")
     assert rows(merged.toPandas()) == rows(expected.toPandas())
     assert merged.filter(F.col("close_date").between(first, last)).count() > 0
+
+
+def test_rewritten_input_changes_the_fingerprint(spark, sf0001):
+    from duewatch.sources import read_table
+
+    folder = tempfile.mkdtemp(prefix="inputs-", dir="/tmp")
+    for t in ["process_calendar", "product_map", "finance_loans", "card_accounts",
+              "instalment_loans", "delinquency_history"]:
+        read_table(spark, sf0001, t).write.parquet(f"{folder}/{t}.parquet")
+    before = EarlyDefaultRun(read_inputs(spark, folder)).fingerprint
+    assert EarlyDefaultRun(read_inputs(spark, folder)).fingerprint == before
+    cal = spark.createDataFrame(read_table(spark, folder, "process_calendar").toPandas())
+    cal.write.mode("overwrite").parquet(f"{folder}/process_calendar.parquet")
+    assert EarlyDefaultRun(read_inputs(spark, folder)).fingerprint != before
