@@ -421,3 +421,10 @@ def stream_early_default_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated report maintained while the history streams in."""
     view = streaming.stage_view(spark, folder, "early_default_report", DEFAULT)
     return incremental.run_to_end(incremental.history_stream(spark, folder), view)
+
+
+def ring_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Early default exposure of each group of borrowers linked by shared loans."""
+    run = _lazy(spark, folder)
+    groups = graph.linked_borrower_groups(run.stage("portfolio"))
+    return graph.ring_exposure(groups, run.stage("early_default_report"))

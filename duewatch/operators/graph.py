@@ -70,3 +70,36 @@ def linked_borrower_groups(portfolio: DataFrame, max_rounds: int = 200) -> DataF
             F.col("loan_count").cast("bigint"),
         )
     )
+
+
+def ring_exposure(groups: DataFrame, report: DataFrame) -> DataFrame:
+    """Early default exposure of each linked borrower group.
+
+    One row per group: its borrowers, the distinct report loans of its
+    borrowers, how many of them defaulted on the first payment or are
+    never-pay, and the balance of the flagged report rows. Report rows are
+    joined to the group members on the borrower (adaptive execution splits a
+    borrower holding many loans across tasks), then reduced per group and
+    loan so a loan shared inside a group counts once.
+    """
+    members = groups.select("borrower_id", "group_id", "group_size")
+    rows = report.filter(F.col("borrower_id").isNotNull()).select(
+        "borrower_id", "loan_id", "fpd", "never_pay", "balance"
+    )
+    flagged = F.coalesce(F.col("fpd"), F.lit(False)) | F.coalesce(F.col("never_pay"), F.lit(False))
+    per_loan = rows.join(members, "borrower_id").groupBy("group_id", "group_size", "loan_id").agg(
+        F.max(F.coalesce(F.col("fpd"), F.lit(False))).alias("_fpd"),
+        F.max(F.coalesce(F.col("never_pay"), F.lit(False))).alias("_np"),
+        F.sum(F.when(flagged, F.col("balance"))).alias("_balance"),
+    )
+
+    def count_if(c: str):
+        return F.sum(F.when(F.col(c), 1).otherwise(0)).cast("bigint")
+
+    return per_loan.groupBy("group_id", "group_size").agg(
+        F.count(F.lit(1)).alias("loans"),
+        count_if("_fpd").alias("fpd_loans"),
+        count_if("_np").alias("never_pay_loans"),
+        F.sum(F.when(F.col("_fpd") | F.col("_np"), 1).otherwise(0)).cast("bigint").alias("flagged_loans"),
+        F.sum("_balance").cast("decimal(28,2)").alias("flagged_balance"),
+    )

@@ -114,3 +114,29 @@ def test_input_validation_brute_force(spark, odd):
     assert r.null_rows == hist.current_borrower_id.isna().sum()
     assert r.invalid_rows == (hist.current_borrower_id.notna() & ~as_long(cleaned)).sum()
     assert len(got) == 20
+
+
+def test_ring_exposure_brute_force(spark, odd, sf0001):
+    for folder in (sf0001, odd):
+        groups = jobs.linked_borrower_groups(spark, folder).toPandas()
+        report = EarlyDefaultRun(read_inputs(spark, folder)).stage("early_default_report").toPandas()
+        j = report.merge(groups, on="borrower_id")
+        expected = {}
+        for (gid, size), g in j.groupby(["group_id", "group_size"]):
+            per_loan = g.groupby("loan_id").agg(
+                fpd=("fpd", lambda s: bool(s.fillna(False).any())),
+                np_=("never_pay", lambda s: bool(s.fillna(False).any())),
+            )
+            flagged = g[g.fpd.fillna(False).astype(bool) | g.never_pay.fillna(False).astype(bool)]
+            bal = sum(float(b) for b in flagged.balance if b is not None and b == b) if len(flagged) and flagged.balance.notna().any() else None
+            expected[gid] = (size, len(per_loan), int(per_loan.fpd.sum()), int(per_loan.np_.sum()),
+                             int((per_loan.fpd | per_loan.np_).sum()), bal)
+        got = {r.group_id: (r.group_size, r.loans, r.fpd_loans, r.never_pay_loans, r.flagged_loans,
+                            None if r.flagged_balance is None else float(r.flagged_balance))
+               for r in jobs.ring_exposure(spark, folder).collect()}
+        assert got.keys() == expected.keys()
+        for k in got:
+            assert got[k][:5] == expected[k][:5]
+            assert (got[k][5] is None) == (expected[k][5] is None)
+            if got[k][5] is not None:
+                assert abs(got[k][5] - expected[k][5]) < 0.01
