@@ -34,6 +34,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST_SCHEMA = "stage string, fingerprint string, state string, schema_json string"
@@ -70,6 +71,11 @@ class StageStore:
     root: str
     database: str | None = None
     collect_stats: bool = True
+    # Files per partition value of a partitioned stage table: rows are spread
+    # over (partition value, hash of the loan key mod this number) before the
+    # write, so the file count is bounded by partition values x this number
+    # instead of tasks x partition values.
+    files_per_partition: int = 16
     _manifest: dict | None = field(default=None, repr=False)
     _pending: list[Future] = field(default_factory=list, repr=False)
     _pool: ThreadPoolExecutor | None = field(default=None, repr=False)
@@ -136,6 +142,8 @@ class StageStore:
         schema_json = df.schema.json()
         if self.is_done(stage, fingerprint):
             self.begin(stage, fingerprint, schema_json)
+        if partition_by:
+            df = self._spread(df, partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -150,6 +158,7 @@ class StageStore:
         """Replaces only the partitions present in ``df``; the others stay."""
         schema_json = self.manifest()[stage][2]
         self.begin(stage, fingerprint, schema_json)
+        df = self._spread(df, partition_by)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -161,6 +170,11 @@ class StageStore:
         self.wait()
         return self.read(stage)
 
+    def _spread(self, df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+        keys = [c for c in ("loan_id", "borrower_id") if c in df.columns] or df.columns
+        salt = F.pmod(F.xxhash64(*keys), F.lit(self.files_per_partition))
+        return df.repartition(*[F.col(c) for c in partition_by], salt)
+
     def register_later(self, stage: str, partition_by: tuple[str, ...] = ()) -> None:
         """Registers the stage on a background thread."""
         if not self.database:
