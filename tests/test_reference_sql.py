@@ -1,39 +1,20 @@
-"""Every batch stage equals its reference SQL run by DuckDB."""
+"""The replayed run equals its reference SQL (the other stages are compared
+with their SQL through the jobs in test_jobs_sql.py)."""
 
-import pytest
+import datetime as dt
 
 from duewatch import EarlyDefaultRun, RunConfig, read_inputs
 from duewatch.plans import reference_sql
 from helpers import assert_same, duck
 
-# Stages whose rows are fully determined (no free choice among tied rows).
-STAGES = [
-    "closing_dates", "product_families", "unified_snapshots", "card_first_due_inference",
-    "portfolio", "first_due_snapshots", "first_payment_window", "first_payment_default",
-    "second_default_candidates", "second_payment_window", "second_payment_default",
-    "combined_defaults", "latest_observation", "latest_status", "payment_evidence",
-    "never_pay_flags", "risk_classes", "never_pay_report", "early_default_report",
-]
-
-
-@pytest.mark.parametrize("stage", STAGES)
-def test_stage_matches_sql_sf0001(spark, sf0001, stage):
-    run = EarlyDefaultRun(read_inputs(spark, sf0001))
-    expected = duck(sf0001).execute(reference_sql.stage_sql(stage)).df()
-    assert_same(run.stage(stage), expected)
-
-
-@pytest.mark.parametrize("stage", ["portfolio", "first_payment_window", "latest_observation",
-                                   "payment_evidence", "never_pay_flags", "early_default_report"])
-def test_stage_matches_sql_odd_rows(spark, odd, stage):
-    run = EarlyDefaultRun(read_inputs(spark, odd))
-    expected = duck(odd).execute(reference_sql.stage_sql(stage)).df()
-    assert_same(run.stage(stage), expected)
-
 
 def test_replay_matches_sql(spark, sf0001):
-    import datetime as dt
-
     run = EarlyDefaultRun(read_inputs(spark, sf0001), RunConfig().replay(dt.date(2024, 7, 1)))
     expected = duck(sf0001).execute(reference_sql.REPORT_AS_OF_REPLAY_SQL).df()
     assert_same(run.stage("early_default_report"), expected)
+
+
+def test_replay_matches_sql_odd_rows(spark, odd):
+    run = EarlyDefaultRun(read_inputs(spark, odd), RunConfig().replay(dt.date(2024, 7, 1)))
+    expected = duck(odd).execute(reference_sql.REPORT_AS_OF_REPLAY_SQL).df()
+    assert_same(run.stage("early_default_report"), expected)
