@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import decimal
 import math
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -47,6 +48,8 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     expected = expected[list(got.columns)]
     a, b = rows(got), rows(expected)
-    missing = [r for r in b if r not in a][:5]
-    extra = [r for r in a if r not in b][:5]
-    assert a == b, f"rows differ: {len(a)} vs {len(b)}; missing {missing}; extra {extra}"
+    if a != b:
+        ca, cb = Counter(a), Counter(b)
+        missing = list((cb - ca).elements())[:5]
+        extra = list((ca - cb).elements())[:5]
+        raise AssertionError(f"rows differ: {len(a)} vs {len(b)}; missing {missing}; extra {extra}")
