@@ -124,10 +124,10 @@ def test_ring_exposure_brute_force(spark, odd, sf0001):
         expected = {}
         for (gid, size), g in j.groupby(["group_id", "group_size"]):
             per_loan = g.groupby("loan_id").agg(
-                fpd=("fpd", lambda s: bool(s.fillna(False).any())),
-                np_=("never_pay", lambda s: bool(s.fillna(False).any())),
+                fpd=("fpd", lambda s: bool(s.astype("boolean").fillna(False).any())),
+                np_=("never_pay", lambda s: bool(s.astype("boolean").fillna(False).any())),
             )
-            flagged = g[g.fpd.fillna(False).astype(bool) | g.never_pay.fillna(False).astype(bool)]
+            flagged = g[g.fpd.astype("boolean").fillna(False) | g.never_pay.astype("boolean").fillna(False)]
             bal = sum(float(b) for b in flagged.balance if b is not None and b == b) if len(flagged) and flagged.balance.notna().any() else None
             expected[gid] = (size, len(per_loan), int(per_loan.fpd.sum()), int(per_loan.np_.sum()),
                              int((per_loan.fpd | per_loan.np_).sum()), bal)
