@@ -23,3 +23,12 @@ def test_normalised_text_keeps_tabs(spark):
     df = spark.createDataFrame([(" Mortgage  ",), ("\tmortgage",), (None,)], "s string")
     got = [r.n for r in df.select(normalised_text("s").alias("n")).collect()]
     assert got == ["MORTGAGE", "\tMORTGAGE", None]
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    from duewatch.operators.lookups import bounded_broadcast
+
+    small = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    assert bounded_broadcast(small, 2) is small
+    hinted = bounded_broadcast(small, 3)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
