@@ -1,12 +1,12 @@
-"""Borrower rings: groups of borrowers linked through shared loans.
-
-Connected components of the borrower-loan graph, found by alternating
-minimum-label propagation with DataFrame joins and aggregations (each round
-is two keyed aggregations; rounds needed grow with the longest chain of
-co-borrowed loans, not with the data size). Only loans carried under two or
-more borrowers can link borrowers, so the propagation runs on those edges
-alone. Each round's labels are checkpointed to the shared checkpoint folder,
-which bounds the lineage a lost executor has to recompute.
+"""Connected components, and borrower rings: borrowers linked through shared loans.
+
+Components are found by alternating large-star and small-star steps, which
+shorten every chain by a constant factor a round: the rounds grow with the
+logarithm of the longest chain, and there is no limit on them. A step is one
+minimum per vertex and one join with it, so a vertex with very many neighbours
+is combined before the shuffle and split by adaptive execution in the join.
+Each round is checkpointed to the shared checkpoint folder, which bounds the
+work that a lost executor has to repeat.
 """
 
 from __future__ import annotations
@@ -17,59 +17,69 @@ from pyspark.sql import functions as F
 from duewatch.plans.store import shared_work_dir
 
 
-def linked_borrower_groups(portfolio: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame, on_round=None) -> DataFrame:
+    """The component of every vertex that has a link to another one.
+
+    ``links`` has two columns of one ordered type, a link in each row, in any
+    direction and any number of times; rows with a null are left out. Returns
+    ``vertex`` and ``component``, the smallest vertex reachable. ``on_round`` is
+    called once a round.
+    """
+    shared_work_dir(links.sparkSession)  # makes sure a checkpoint folder is set
+    one, other = (F.col(f"`{c}`") for c in links.columns)
+    # Links point from the larger to the smaller vertex.
+    links = links.select(F.greatest(one, other).alias("v"), F.least(one, other).alias("m"), (one != other).alias("_apart"))
+    links = links.filter("_apart").select("v", "m").distinct().checkpoint()
+    before = None
+    while before != (now := _digest(links)):
+        before = now
+        links = _small_star(_large_star(links)).checkpoint()
+        if on_round:
+            on_round()
+    roots = links.select(F.col("m").alias("vertex"), F.col("m").alias("component")).distinct()
+    return links.select(F.col("v").alias("vertex"), F.col("m").alias("component")).union(roots)
+
+
+def _digest(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "m"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Links the larger neighbours of every vertex to its smallest neighbour or itself."""
+    both = links.union(links.select("m", "v"))
+    least = both.groupBy("v").agg(F.min("m").alias("_least"))
+    joined = both.join(least, "v").filter("m > v")
+    return joined.select(F.col("m").alias("v"), F.least("v", "_least").alias("m"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Links every vertex and its smaller neighbours to the smallest of them."""
+    links = links.distinct()
+    least = links.groupBy("v").agg(F.min("m").alias("_least"))
+    moved = links.join(least, "v").filter("m != _least").select(F.col("m").alias("v"), F.col("_least").alias("m"))
+    return moved.union(least.select("v", "_least")).distinct()
+
+
+def linked_borrower_groups(portfolio: DataFrame) -> DataFrame:
     """One row per borrower in a group of two or more borrowers: the group id
     (its smallest borrower id), its number of borrowers and of distinct loans."""
-    spark = portfolio.sparkSession
-    shared_work_dir(spark)  # makes sure a checkpoint folder is set
+    shared_work_dir(portfolio.sparkSession)  # makes sure a checkpoint folder is set
     edges = (
         portfolio.filter(F.col("borrower_id").isNotNull() & F.col("loan_id").isNotNull())
         .select("loan_id", "borrower_id")
         .distinct()
+        .checkpoint()
     )
-    shared = (
-        edges.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("loan_id")
-    )
-    links = edges.join(shared, "loan_id", "left_semi").checkpoint()
-    labels = links.groupBy("borrower_id").agg(F.col("borrower_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        loan_label = (
-            links.join(labels, "borrower_id").groupBy("loan_id").agg(F.min("label").alias("label"))
-        )
-        new_labels = (
-            links.join(loan_label, "loan_id").groupBy("borrower_id").agg(F.min("label").alias("label"))
-        ).checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "borrower_id")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"borrower groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    loans = (
-        edges.join(labels, "borrower_id")
-        .select("label", "loan_id")
-        .distinct()
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("loan_count"))
-    )
-    return (
-        labels.join(sizes, "label")
-        .join(loans, "label")
-        .filter(F.col("group_size") >= 2)
-        .select(
-            "borrower_id",
-            F.col("label").alias("group_id"),
-            F.col("group_size").cast("bigint"),
-            F.col("loan_count").cast("bigint"),
-        )
+    # All borrowers of a loan are linked to its smallest one.
+    first = edges.groupBy("loan_id").agg(F.min("borrower_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    links = edges.join(first.filter("_n > 1"), "loan_id").select("_first", "borrower_id")
+    labels = connected_components(links).select(F.col("vertex").alias("borrower_id"), F.col("component").alias("group_id"))
+    # A loan belongs to the group of any of its borrowers.
+    loans = first.join(labels.withColumnRenamed("borrower_id", "_first"), "_first").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("loan_count")
     )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).join(loans, "group_id")
+    return labels.join(sizes, "group_id").select("borrower_id", "group_id", "group_size", "loan_count")
 
 
 def ring_exposure(groups: DataFrame, report: DataFrame) -> DataFrame:
