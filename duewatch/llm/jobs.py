@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.llm import byte_bpe, html_content, packing, token_counts
+from duewatch.llm import byte_bpe, fingerprints, html_content, near_dedup, packing, token_counts
 from duewatch.llm.texts import read_corpus, tokenizer_file
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, and how they take an edit."""
+    return fingerprints.edit_likeness(read_corpus(spark, folder, "documents"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
     documents = read_corpus(spark, folder, "documents")
@@ -29,3 +34,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in training sequences of 2048 tokens."""
     documents = read_corpus(spark, folder, "documents")
     return packing.pack_documents(documents, tokenizer_file("word_bpe_49k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one kept of each."""
+    return near_dedup.near_duplicates(read_corpus(spark, folder, "documents"))
