@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duewatch.llm import byte_bpe, fingerprints, html_content, near_dedup, packing, token_counts
+from duewatch.llm import byte_bpe, fingerprints, html_content, near_dedup, packing, token_counts, vector_search
 from duewatch.llm.texts import read_corpus, tokenizer_file
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = vector_search.integer_vectors(read_corpus(spark, folder, "embeddings"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document, and how they take an edit."""
     return fingerprints.edit_likeness(read_corpus(spark, folder, "documents"))
