@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm import byte_bpe, fingerprints, html_content, near_dedup, packing, token_counts, vector_search
+from duewatch.llm import byte_bpe, fingerprints, html_content, near_dedup, packing, substring_dedup, token_counts, vector_search
 from duewatch.llm.texts import read_corpus, tokenizer_file
 
 
@@ -46,3 +46,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one kept of each."""
     return near_dedup.near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words and more that documents share with earlier ones."""
+    return substring_dedup.repeated_passages(read_corpus(spark, folder, "documents"))
