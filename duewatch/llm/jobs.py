@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm import byte_bpe, fingerprints, html_content, near_dedup, packing, substring_dedup, token_counts, vector_search
+from duewatch.llm import byte_bpe, fingerprints, html_content, language_id, near_dedup, packing, substring_dedup, token_counts, vector_search
 from duewatch.llm.texts import read_corpus, tokenizer_file
 
 
@@ -51,3 +51,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words and more that documents share with earlier ones."""
     return substring_dedup.repeated_passages(read_corpus(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    documents = read_corpus(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit(documents.filter(~held_out))
+    return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
