@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm import byte_bpe, fingerprints, html_content, language_id, near_dedup, packing, substring_dedup, token_counts, vector_search
+from duewatch.llm import byte_bpe, fingerprints, html_content, language_id, license_scan, near_dedup, packing, substring_dedup, token_counts, vector_search
 from duewatch.llm.texts import read_corpus, tokenizer_file
 
 
@@ -59,3 +59,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language_id.fit(documents.filter(~held_out))
     return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices in every document."""
+    return license_scan.scan(read_corpus(spark, folder, "documents"))
