@@ -255,3 +255,20 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "accepted"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def recognised(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, with all their columns, whose text is in one of the
+    model's languages. Null texts, texts without letters and texts unlike every
+    language are left out."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            places = pa.array(range(batch.num_rows), pa.int64())
+            column = batch.column(batch.schema.get_field_index("text"))
+            accepted = [shared.value.predict(texts)[2] for _, texts in text_chunks([pa.RecordBatch.from_arrays([places, column], ["id", "text"])])]
+            if accepted:
+                yield batch.filter(pa.array(np.concatenate(accepted)))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -186,3 +186,10 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     labelled = sketched.select("doc_id", "n", "one", "two").join(classes, ["n", "one", "two"], "left")
     result = labelled.groupBy("doc_id").agg(F.max("n").alias("n_shingles"), F.min(F.coalesce("component_id", "doc_id")).alias("component_id"))
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The documents without those that have a near duplicate of a smaller id in
+    their group. Rows without an id or without words stay."""
+    repeated = near_duplicates(documents, percent).filter("not kept").select("doc_id")
+    return documents.join(repeated, "doc_id", "left_anti").select(documents.columns)
