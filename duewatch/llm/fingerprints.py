@@ -140,7 +140,9 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     texts = documents.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sizes = texts.groupBy("doc_id").agg(F.min(F.char_length("text")).alias("_size"))
     order = following(sizes.withColumn("half", F.floor(F.col("_size") / 2).cast("int")).select("doc_id", "half"))
-    starts = order.join(texts.withColumnRenamed("doc_id", "next_id"), "next_id").select("doc_id", "next_id", F.substring("text", F.lit(1), F.col("half")).alias("_start"))
+    # Both joins take the texts as they are, so these are shuffled only once.
+    starts = order.alias("own").join(texts.alias("next"), F.col("next_id") == F.col("next.doc_id"))
+    starts = starts.select("own.doc_id", "next_id", F.substring("text", F.lit(1), F.col("half")).alias("_start"))
     both = texts.join(starts, "doc_id").select(
         "doc_id", "next_id", "text", F.char_length("text").cast("long").alias("n_chars"), "_start"
     )
