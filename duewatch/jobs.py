@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
-from duewatch.operators import analytics, graph, lookups, quality, report
+from duewatch.operators import analytics, fraud_review, graph, lookups, quality, report
 from duewatch.plans import batch
 from duewatch.plans.pipeline import EarlyDefaultRun
 from duewatch.plans.store import store_for
@@ -39,10 +39,7 @@ def _staged(spark: SparkSession, folder: str, cfg: RunConfig = DEFAULT) -> Early
 
 def _published(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     """Writes ``stage`` and everything upstream of it; returns the table."""
-    run = _staged(spark, folder)
-    df = run.stage(stage)
-    run.store.wait()
-    return df
+    return _staged(spark, folder).stage(stage)
 
 
 # -- lookups and snapshots ---------------------------------------------------
@@ -395,31 +392,31 @@ def co_borrowed_loans(spark: SparkSession, folder: str) -> DataFrame:
 # -- streaming -------------------------------------------------------------------------
 def stream_latest_observation(spark: SparkSession, folder: str) -> DataFrame:
     """Latest observation maintained while the history streams in."""
-    view = streaming.latest_observation_view(spark, DEFAULT)
+    view = streaming.latest_observation_view(spark, DEFAULT, folder)
     return incremental.run_to_end(incremental.history_stream(spark, folder), view)
 
 
 def stream_first_payment_window(spark: SparkSession, folder: str) -> DataFrame:
     """First payment window maintained while the history streams in."""
-    view = streaming.stage_view(spark, folder, "first_payment_window", DEFAULT)
+    view = streaming.stage_view(spark, folder, "first_payment_window", DEFAULT, folder)
     return incremental.run_to_end(incremental.history_stream(spark, folder), view)
 
 
 def stream_daily_late_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Daily late loans per product maintained while the history streams in."""
-    view = streaming.daily_late_loans_view(spark)
+    view = streaming.daily_late_loans_view(spark, folder)
     return incremental.run_to_end(incremental.history_stream(spark, folder), view)
 
 
 def stream_history_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The history stream without exact repeated rows (written as a table)."""
-    view = streaming.history_dedup_view(spark)
+    view = streaming.history_dedup_view(spark, folder)
     return incremental.run_to_end(incremental.history_stream(spark, folder), view)
 
 
 def stream_early_default_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated report maintained while the history streams in."""
-    view = streaming.stage_view(spark, folder, "early_default_report", DEFAULT)
+    view = streaming.stage_view(spark, folder, "early_default_report", DEFAULT, folder)
     return incremental.run_to_end(incremental.history_stream(spark, folder), view)
 
 
@@ -428,3 +425,36 @@ def ring_exposure(spark: SparkSession, folder: str) -> DataFrame:
     run = _lazy(spark, folder)
     groups = graph.linked_borrower_groups(run.stage("portfolio"))
     return graph.ring_exposure(groups, run.stage("early_default_report"))
+
+
+# -- fraud review --------------------------------------------------------------------------
+def cure_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of first payment defaults that are current again at later closing dates."""
+    run = _lazy(spark, folder)
+    return fraud_review.cure_rate_by_month(run.stage("first_payment_default"), run.stage("portfolio"), run.stage("closing_dates"))
+
+
+def borrower_default_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Borrowers who default on first payments in several source systems in one month."""
+    run = _lazy(spark, folder)
+    snapshots = [run.stage(f"{source}_snapshots") for source in ("finance", "card", "instalment")]
+    return fraud_review.borrower_default_spread(run.stage("first_payment_default"), *snapshots)
+
+
+def loans_granted_after_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans granted to borrowers already known to have defaulted on a first payment."""
+    run = _lazy(spark, folder)
+    return fraud_review.loans_granted_after_default(run.stage("first_payment_default"), run.cfg.window_days + 1)
+
+
+def never_pay_by_opening_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Never-pay rate and exposure per origination channel and branch."""
+    originations = read_table(spark, folder, "loan_originations")
+    return fraud_review.never_pay_by_opening_channel(_lazy(spark, folder).stage("never_pay_report"), originations)
+
+
+def possible_fraud_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    """Borrowers with any early default signal, as the work list for fraud review."""
+    run = _lazy(spark, folder)
+    last_close = run.stage("unified_snapshots").agg(F.max("close_date")).first()[0]
+    return fraud_review.possible_fraud_borrowers(run.stage("early_default_report"), run.stage("portfolio"), last_close)

@@ -4,13 +4,13 @@ past run date, refresh of one report month and merge of new close dates."""
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
-from duewatch.operators import lookups, report
+from duewatch.operators import lookups, quality, report
 from duewatch.plans.pipeline import PARTITIONS, EarlyDefaultRun
 from duewatch.plans.store import StageStore, store_for
 from duewatch.sources import read_inputs
@@ -18,10 +18,12 @@ from duewatch.sources import read_inputs
 
 @dataclass
 class BatchResult:
-    """What a run returns: the consolidated report and its duplicate check."""
+    """What a run returns: the consolidated report, its duplicate check and the
+    counts of unusable input values."""
 
     report: DataFrame
     duplicate_check: DataFrame
+    input_checks: DataFrame
     run: EarlyDefaultRun
 
 
@@ -31,24 +33,31 @@ def run_batch(
     cfg: RunConfig | None = None,
     store: StageStore | None = None,
     namespace: str = "run",
+    resume: bool = False,
 ) -> BatchResult:
-    """Builds the thirteen stage tables in dependency order, each replacing the
-    table of an earlier run (stages a stopped run finished with the same
-    inputs and parameters are reused), then returns the report and the loan
-    ids that appear in it more than once."""
-    cfg = cfg or RunConfig()
+    """Checks the inputs, then builds the thirteen stage tables in dependency
+    order, each replacing the table of an earlier run. Returns the report and
+    the loan ids that appear in it more than once."""
     store = store or store_for(spark, folder, namespace)
-    run = EarlyDefaultRun(read_inputs(spark, folder), cfg, store)
+    run = EarlyDefaultRun(read_inputs(spark, folder), cfg or RunConfig(), store, resume)
+    checks = store.write("input_validation", validate_inputs(run), run.fingerprint)
     rep = run.run()
-    return BatchResult(rep, report.duplicate_keys(rep, ("loan_id",)), run)
+    return BatchResult(rep, report.duplicate_keys(rep, ("loan_id",)), checks, run)
+
+
+def validate_inputs(run: EarlyDefaultRun) -> DataFrame:
+    """Null and unusable values per checked column of a run's inputs."""
+    i = run.inputs
+    lazy = EarlyDefaultRun(i, run.cfg)
+    return quality.input_validation(i.finance_loans, i.cards, i.instalment_loans, i.history, lazy.stage("lookup_broadcast"), run.cfg)
 
 
 def resume_batch(spark: SparkSession, folder: str, cfg: RunConfig | None = None,
                  store: StageStore | None = None) -> BatchResult:
-    """Starts a run again after a stop: stages left half written are found in
-    the manifest and rebuilt whole, finished ones are reused, and everything
-    downstream of a rebuilt stage is rebuilt too."""
-    return run_batch(spark, folder, cfg, store)
+    """Starts a run again after a stop. Stages that the stopped run finished are
+    taken over if inputs, parameters and code are the same; those left half
+    written, and everything downstream of a rebuilt stage, are built anew."""
+    return run_batch(spark, folder, cfg, store, resume=True)
 
 
 def replay_batch(spark: SparkSession, folder: str, as_of: dt.date, cfg: RunConfig | None = None) -> BatchResult:
@@ -61,41 +70,43 @@ def replay_batch(spark: SparkSession, folder: str, as_of: dt.date, cfg: RunConfi
 
 def refresh_report_month(run: EarlyDefaultRun, year: int, month: int) -> DataFrame:
     """Recomputes one report month of the published report and replaces only
-    that month's partition; other months are left as they are.
+    that month's partition, also by an empty one; other months stay as they
+    are, whatever has changed in the inputs since.
 
-    The month's rows are the first-default rows attributed to it, joined with
-    the second-default and never-pay stages, exactly as in a full run.
+    Only loans with a first due date in the month can have a row there, so the
+    stages are computed for these loans alone, from all their snapshots.
     """
     if run.store is None:
         raise ValueError("refreshing a published report needs a stage store")
-    run.stage("early_default_report")  # the published table exists (built or reused)
-    fpd = run.stage("first_payment_default").filter(
-        (F.col("report_year") == year) & (F.col("report_month") == month)
-    )
-    rows = report.early_default_report(
-        fpd, run.stage("second_payment_default"), run.stage("never_pay_report")
-    )
-    table = run.store.replace_partitions(
-        "early_default_report", rows, run.fingerprint, PARTITIONS["early_default_report"]
-    )
-    return table.filter((F.col("report_year") == year) & (F.col("report_month") == month))
+    if not run.store.is_written("early_default_report"):
+        run.run()
+    lazy = EarlyDefaultRun(run.inputs, run.cfg)
+    portfolio = lazy.stage("portfolio").checkpoint()
+    due = (F.year("first_due") == year) & (F.month("first_due") == month)
+    loans = portfolio.filter(due).select("loan_id").distinct().checkpoint()
+    inputs = replace(run.inputs, history=run.inputs.history.join(loans, "loan_id", "left_semi"))
+    scoped = EarlyDefaultRun(inputs, run.cfg).provide("portfolio", portfolio.join(loans, "loan_id", "left_semi"))
+    in_month = (F.col("report_year") == year) & (F.col("report_month") == month)
+    rows = scoped.stage("early_default_report").filter(in_month)
+    table = run.store.replace_partitions("early_default_report", rows, PARTITIONS["early_default_report"], [(year, month)])
+    return table.filter(in_month)
 
 
 def merge_close_dates(run: EarlyDefaultRun, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Adds the snapshots of the closing dates in ``[first_day, last_day]`` to
-    the published portfolio, replacing those close dates if present and
-    leaving every other close date unchanged. Returns the whole table."""
+    the published portfolio, replacing those close dates if present, also where
+    no rows are left, and leaving every other close date unchanged. Returns the
+    whole table."""
     if run.store is None:
         raise ValueError("merging into the portfolio table needs a stage store")
-    window = (F.col("close_date") >= F.lit(first_day)) & (F.col("close_date") <= F.lit(last_day))
-    closes = lookups.bounded_broadcast(
-        run.stage("closing_dates").filter(window), run.cfg.broadcast_max_rows
-    )
+    window = F.col("close_date").between(F.lit(first_day), F.lit(last_day))
+    lazy = EarlyDefaultRun(run.inputs, run.cfg)
+    closing = lazy.stage("closing_dates").filter(window)
     scoped = (
         EarlyDefaultRun(run.inputs, run.cfg)
-        .provide("closing_dates", run.stage("closing_dates").filter(window))
-        .provide("closes_broadcast", closes)
+        .provide("closing_dates", closing)
+        .provide("closes_broadcast", lookups.bounded_broadcast(closing, run.cfg.broadcast_max_rows))
     )
-    rows = scoped.stage("portfolio")
-    run.store.wait()
-    return run.store.replace_partitions("portfolio", rows, run.fingerprint, PARTITIONS["portfolio"])
+    # At most one date for each day of the window.
+    present = run.store.read("portfolio").filter(window).select("close_date").distinct().collect()
+    return run.store.replace_partitions("portfolio", scoped.stage("portfolio"), PARTITIONS["portfolio"], [tuple(row) for row in present])

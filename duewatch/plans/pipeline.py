@@ -4,7 +4,8 @@
 store every stage is a lazy DataFrame and the whole run is one Catalyst plan.
 With a ``StageStore`` the thirteen stage tables are written in dependency
 order, each replacing the table of an earlier run, and every later stage reads
-the written table back; stages a stopped run already finished are reused.
+the written table back. A run that resumes a stopped one takes over the stages
+that one finished.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
 from duewatch.operators import defaults, lookups, never_pay, portfolio, report, snapshots
-from duewatch.plans.store import StageStore, stable_hash
-from duewatch.sources import Inputs
+from duewatch.plans.store import RUN, StageStore, stable_hash
+from duewatch.sources import RUN_TABLES, Inputs
 
 # Stage tables in dependency order.
 STAGE_TABLES = (
@@ -46,13 +49,22 @@ PARTITIONS: dict[str, tuple[str, ...]] = {
 }
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Changes with any change of the library's code."""
+    files = sorted(Path(__file__).parents[1].rglob("*.py"))
+    return stable_hash("".join(stable_hash(f.read_text()) for f in files))
+
+
 class EarlyDefaultRun:
     """Every stage of one run over a set of inputs."""
 
-    def __init__(self, inputs: Inputs, cfg: RunConfig | None = None, store: StageStore | None = None):
+    def __init__(self, inputs: Inputs, cfg: RunConfig | None = None, store: StageStore | None = None,
+                 resume: bool = False):
         self.cfg = cfg or RunConfig()
         self.inputs = inputs.history_before(self.cfg.history_until)
         self.store = store
+        self.resume = resume
         self._frames: dict[str, DataFrame] = {}
         self.rebuilt: list[str] = []
         self.reused: list[str] = []
@@ -63,30 +75,20 @@ class EarlyDefaultRun:
     # -- bookkeeping -------------------------------------------------------
     @property
     def fingerprint(self) -> str:
-        """Identifies the inputs and every result-changing parameter.
+        """Identifies the inputs, every result-changing parameter and the code.
 
         The inputs are identified by the path, size and modification time of
-        each of their files, hashed on the executors into one number (one
-        small job; file contents are not read), so rewriting a table in
-        place changes the fingerprint.
+        the files of each table, read and hashed on the executors (contents are
+        not read), so rewriting a table in place changes the fingerprint.
         """
         if self._fingerprint is None:
-            frames = (
-                self.inputs.calendar, self.inputs.product_map, self.inputs.finance_loans,
-                self.inputs.cards, self.inputs.instalment_loans, self.inputs.history,
-            )
-            files = sorted({f for df in frames for f in df.inputFiles()})
-            spark = self.inputs.history.sparkSession
-            meta = (
-                spark.read.format("binaryFile").load(files)
-                .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
-                .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h"))
-                .first()
-            ) if files else None
-            listing = f"{len(files)}:{meta.n}:{meta.h}" if meta else "no-files"
-            self._fingerprint = stable_hash(
-                "|".join(files) + "||" + listing + "||" + self.cfg.fingerprint(), 24
-            )
+            listing = "no-files"
+            if self.inputs.source:
+                paths = [f"{self.inputs.source}/{name}.parquet" for name in RUN_TABLES]
+                files = self.inputs.history.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+                row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+                listing = f"{row[0]}:{row[1]}"
+            self._fingerprint = stable_hash("|".join([self.inputs.source, listing, code_version(), self.cfg.fingerprint()]), 24)
         return self._fingerprint
 
     def dependencies(self, name: str) -> tuple[str, ...]:
@@ -129,7 +131,7 @@ class EarlyDefaultRun:
             for d in deps:
                 self.stage(d)
             upstream_reused = all(d in self.reused for d in deps)
-            if upstream_reused and self.store.is_done(name, self.fingerprint):
+            if self.resume and upstream_reused and self.store.is_done(name, self.fingerprint):
                 df = self.store.read(name)
                 self.reused.append(name)
             else:
@@ -152,6 +154,10 @@ class EarlyDefaultRun:
         second payment default branch do not depend on each other, and Spark
         runs jobs submitted from several threads side by side.
         """
+        if self.store is not None:
+            # After a complete run there is nothing to resume.
+            self.resume = self.resume and not self.store.is_written(RUN)
+            self.store.begin(RUN, self.fingerprint, "{}")
         wanted = list(STAGE_TABLES[: STAGE_TABLES.index(through) + 1])
         with ThreadPoolExecutor(max_workers=max(1, parallel), thread_name_prefix="stage") as pool:
             futures = {}
@@ -160,8 +166,8 @@ class EarlyDefaultRun:
                 futures[name] = pool.submit(self._after, deps, name)
             for name in wanted:
                 futures[name].result()
-        if self.store is not None:
-            self.store.wait()
+        if self.store is not None and through == STAGE_TABLES[-1]:
+            self.store.finish(RUN, self.fingerprint, "{}")
         return self.stage(through)
 
     def _after(self, deps: list, name: str) -> DataFrame:

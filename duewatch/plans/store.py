@@ -1,25 +1,19 @@
 """Stage tables: write, replace, reuse after a restart, and register.
 
 Every stage is a Parquet table under ``root/<stage>``. A small manifest table
-(``root/_manifest/stage=<stage>``) records, per stage, the fingerprint of the
-run that wrote it and whether the write finished:
+(``root/_manifest/stage=<stage>``) records, per stage, the run that wrote it
+and whether it is complete:
 
-1. if the manifest says the stage is ``done`` for this very fingerprint (it
-   is being rebuilt because an upstream stage was), the entry is first set to
-   ``building``; any other entry already fails the reuse test below, so the
-   extra write is skipped;
+1. the entry is set to ``building``;
 2. the stage is written with ``mode("overwrite")`` (Spark's committer makes
    the files visible only at job commit);
-3. the entry is set to ``done`` with the run's fingerprint.
+3. the table is registered in the catalog with its column statistics;
+4. the entry is set to ``done``.
 
-A run stopped anywhere leaves at most one stage whose entry does not say
-``done`` with the current fingerprint. A restart with the same inputs and
-parameters reuses ``done`` stages whose fingerprint matches and whose
-upstream stages were reused as well; every other stage is rebuilt whole. No
-stage ever holds rows of two runs.
-
-Catalog registration and column statistics run on a background thread so
-they overlap the next stage; ``wait`` joins them.
+A run stopped anywhere leaves no stage marked ``done`` that is half written or
+not registered. A new run rebuilds every stage. Only a run that is told to
+resume takes over the finished stages of a run that was stopped, and only if
+inputs, parameters and code are the same.
 
 Downstream stages always read the written table back, which cuts the lineage
 at each stage: a lost executor recomputes from the last written stage, not
@@ -30,13 +24,14 @@ from __future__ import annotations
 
 import hashlib
 import json
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Manifest entry of the run as a whole.
+RUN = "_run"
 MANIFEST_SCHEMA = "stage string, fingerprint string, state string, schema_json string"
 
 
@@ -49,7 +44,8 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
     context) is used as is. Only when neither is set does the session get one,
-    under the SQL warehouse folder, which is shared storage on a cluster.
+    under the SQL warehouse folder. On a cluster that folder must be shared
+    storage: executors can't see one on the driver's machine.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -58,11 +54,20 @@ def shared_work_dir(spark: SparkSession) -> str:
     if current:
         return str(current).rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    local = spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster")
+    if not local and (warehouse.startswith("file:") or "://" not in warehouse):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{warehouse}/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return str(spark.sparkContext.getCheckpointDir() or path).rstrip("/")
 
 
+def spread(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Brings the rows of each partition value together before a write;
+    adaptive execution sizes the files and splits large values over many."""
+    return df.hint("rebalance", *partition_by)
+
+
 @dataclass
 class StageStore:
     """Stage tables of one data set under ``root``."""
@@ -71,14 +76,7 @@ class StageStore:
     root: str
     database: str | None = None
     collect_stats: bool = True
-    # Files per partition value of a partitioned stage table: rows are spread
-    # over (partition value, hash of the loan key mod this number) before the
-    # write, so the file count is bounded by partition values x this number
-    # instead of tasks x partition values.
-    files_per_partition: int = 16
     _manifest: dict | None = field(default=None, repr=False)
-    _pending: list[Future] = field(default_factory=list, repr=False)
-    _pool: ThreadPoolExecutor | None = field(default=None, repr=False)
 
     def path(self, stage: str) -> str:
         return f"{self.root.rstrip('/')}/{stage}"
@@ -122,9 +120,13 @@ class StageStore:
         entry = self.manifest().get(stage)
         return entry is not None and entry[0] == fingerprint and entry[1] == "done"
 
+    def is_written(self, stage: str) -> bool:
+        """Whether a complete table, or run, is there, whoever wrote it."""
+        return self.manifest().get(stage, ("", "building", ""))[1] != "building"
+
     def left_unfinished(self) -> list[str]:
         """Stages a stopped run left half written."""
-        return sorted(s for s, (_, state, _) in self.manifest().items() if state != "done")
+        return sorted(s for s, (_, state, _) in self.manifest().items() if state == "building" and s != RUN)
 
     def read(self, stage: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(self.manifest()[stage][2]))
@@ -140,55 +142,36 @@ class StageStore:
     ) -> DataFrame:
         """Writes ``df`` as the whole stage table, replacing any earlier one."""
         schema_json = df.schema.json()
-        if self.is_done(stage, fingerprint):
-            self.begin(stage, fingerprint, schema_json)
+        self.begin(stage, fingerprint, schema_json)
         if partition_by:
-            df = self._spread(df, partition_by)
+            df = spread(df, partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(stage))
+        self.register(stage, partition_by)
         self.finish(stage, fingerprint, schema_json)
-        self.register_later(stage, partition_by)
         return self.read(stage)
 
-    def replace_partitions(
-        self, stage: str, df: DataFrame, fingerprint: str, partition_by: tuple[str, ...]
-    ) -> DataFrame:
-        """Replaces only the partitions present in ``df``; the others stay."""
-        schema_json = self.manifest()[stage][2]
-        self.begin(stage, fingerprint, schema_json)
-        df = self._spread(df, partition_by)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(stage))
-        )
-        self.finish(stage, fingerprint, schema_json)
-        self.register_later(stage, partition_by)
-        self.wait()
+    def replace_partitions(self, stage: str, df: DataFrame, partition_by: tuple[str, ...], values: list[tuple]) -> DataFrame:
+        """Replaces the partitions of the given values by the rows of ``df``,
+        which belong to these; values without rows end up empty, and all other
+        partitions stay as they are. The table keeps the run that wrote it."""
+        fingerprint, _, schema_json = self.manifest()[stage]
+        self.begin(stage, f"{fingerprint}+", schema_json)  # stopped here, it is no longer that run's table
+        df = df.checkpoint()
+        spread(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *partition_by
+        ).parquet(self.path(stage))
+        filled = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+        for value in values:
+            if value not in filled:
+                folder = "/".join(f"{c}={v}" for c, v in zip(partition_by, value, strict=True))
+                df.limit(0).drop(*partition_by).write.mode("overwrite").parquet(f"{self.path(stage)}/{folder}")
+        self.register(stage, partition_by)
+        self.finish(stage, f"{fingerprint}+", schema_json)
         return self.read(stage)
 
-    def _spread(self, df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-        keys = [c for c in ("loan_id", "borrower_id") if c in df.columns] or df.columns
-        salt = F.pmod(F.xxhash64(*keys), F.lit(self.files_per_partition))
-        return df.repartition(*[F.col(c) for c in partition_by], salt)
-
-    def register_later(self, stage: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Registers the stage on a background thread."""
-        if not self.database:
-            return
-        if self._pool is None:
-            self._pool = ThreadPoolExecutor(max_workers=1, thread_name_prefix="stage-stats")
-        self._pending.append(self._pool.submit(self.register, stage, partition_by))
-
-    def wait(self) -> None:
-        """Waits for pending registrations; re-raises the first failure."""
-        pending, self._pending = self._pending, []
-        for f in pending:
-            f.result()
-
     def register(self, stage: str, partition_by: tuple[str, ...] = ()) -> None:
         """Makes the stage a catalog table and collects its column statistics."""
         if not self.database:

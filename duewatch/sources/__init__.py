@@ -1,5 +1,5 @@
 """Readers of the job's input tables."""
 
-from duewatch.sources.tables import INPUT_SCHEMAS, Inputs, read_inputs, read_table
+from duewatch.sources.tables import INPUT_SCHEMAS, RUN_TABLES, Inputs, read_inputs, read_table
 
-__all__ = ["INPUT_SCHEMAS", "Inputs", "read_inputs", "read_table"]
+__all__ = ["INPUT_SCHEMAS", "RUN_TABLES", "Inputs", "read_inputs", "read_table"]

@@ -53,8 +53,16 @@ INPUT_SCHEMAS: dict[str, StructType] = {
         ("next_due", DateType()), ("opened_on", DateType()), ("credit_status", StringType()),
         ("balance", MONEY), ("past_due_amount", MONEY),
     ),
+    "loan_originations": _schema(
+        ("loan_id", LongType()), ("applied_on", DateType()), ("channel", StringType()), ("branch", StringType()),
+    ),
 }
 
+# The tables that a batch run reads.
+RUN_TABLES = (
+    "process_calendar", "product_map", "finance_loans", "card_accounts", "instalment_loans", "delinquency_history",
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, ``<folder>/<name>.parquet``, with its declared schema."""
