@@ -210,7 +210,8 @@ def history_duplicate_observations(history: DataFrame) -> DataFrame:
         history.groupBy("loan_id", "borrower_id", "observed_on")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct("dpd").alias("dpd_values"),
+            # A few values a day; counting them as a set needs no further shuffle.
+            F.size(F.collect_set("dpd")).cast("bigint").alias("dpd_values"),
             F.min("dpd").alias("min_dpd"),
             F.max("dpd").alias("max_dpd"),
         )
@@ -221,7 +222,8 @@ def history_duplicate_observations(history: DataFrame) -> DataFrame:
 def history_gaps(history: DataFrame, cfg: RunConfig) -> DataFrame:
     """Loans whose daily history misses days inside its observed span."""
     h = history_borrower(history, cfg).filter(F.col("hb").isNotNull())
-    days = h.select("loan_id", "hb", "observed_on").distinct()
+    # Dealt out by loan and borrower once, for both the distinct days and their count.
+    days = h.select("loan_id", "hb", "observed_on").repartition("loan_id", "hb").distinct()
     per = days.groupBy("loan_id", F.col("hb").alias("borrower_id")).agg(
         F.min("observed_on").alias("first_observed_on"),
         F.max("observed_on").alias("last_observed_on"),

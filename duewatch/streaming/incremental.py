@@ -11,12 +11,16 @@ stream is split into ``buckets`` by a hash of the loan id, and
 2. the buckets the batch touched are recomputed from everything landed so
    far in those buckets (partition pruning reads only them);
 3. the result table, also partitioned by bucket, has exactly those bucket
-   partitions replaced (dynamic partition overwrite). One marker row per
-   touched bucket guarantees the partition is replaced even when its new
-   result is empty.
+   partitions replaced, also where nothing is left for one. The first batch
+   computes every bucket, so results that need no history are there, too.
 
-The cost of a micro-batch follows the buckets it touches, not the whole
-history; the state lives in shared storage, not in executor memory.
+A view of a data folder has a folder of its own under the shared work folder. A
+later run goes on where the last one ended and leaves no copies. Its number of
+buckets follows the size of the history when the view begins.
+
+The cost of a micro-batch follows the buckets it touches; by default a batch
+takes all files that are there. The state lives in shared storage, not in
+executor memory.
 """
 
 from __future__ import annotations
@@ -25,14 +29,17 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.plans.store import shared_work_dir
+from duewatch.plans.pipeline import code_version
+from duewatch.plans.store import shared_work_dir, stable_hash
 from duewatch.sources import INPUT_SCHEMAS
 
 BUCKET = "loan_bucket"
-MARKER = "_marker"
+# History rows per bucket that a view begins with, and its fewest buckets.
+BUCKET_ROWS, FEWEST = 5_000_000, 16
 
 
 def bucket_of(loan_id: Column, buckets: int) -> Column:
@@ -40,17 +47,17 @@ def bucket_of(loan_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(loan_id), F.lit(buckets)).cast("int")
 
 
-def history_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def history_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The delinquency history of ``folder`` read as a file stream.
 
     The table may be a single Parquet file or a folder that new files land
-    in; the one-name glob lets the file source accept either.
+    in; the one-name glob lets the file source accept either. A batch takes all
+    new files, or ``files_per_batch`` of them.
     """
-    return (
-        spark.readStream.schema(INPUT_SCHEMAS["delinquency_history"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/{{delinquency_history.parquet}}")
-    )
+    reader = spark.readStream.schema(INPUT_SCHEMAS["delinquency_history"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{{delinquency_history.parquet}}")
 
 
 @dataclass
@@ -58,10 +65,9 @@ class BucketedView:
     """A result maintained per loan bucket.
 
     ``compute(history, buckets)`` returns the result rows of the given buckets
-    from their landed history (it must carry the loan id in ``bucket_column``
-    or return a ``BUCKET`` column itself). ``finish(rows)`` turns the stored
-    per-bucket rows into the published result (by default it drops the helper
-    columns).
+    from their landed history; they carry the loan id or a ``BUCKET`` column.
+    ``finish(rows)`` turns the stored rows into the published result (by default
+    it drops the bucket).
     """
 
     spark: SparkSession
@@ -88,33 +94,28 @@ class BucketedView:
         rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.landing}/batch={batch_id}")
         # At most ``buckets`` small integers come back to the driver.
         touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        if batch_id == 0:
+            touched = list(range(self.buckets))
         if not touched:
             return
-        history = self.landed(touched).drop(BUCKET)
-        out = self.compute(history, touched)
+        out = self.compute(self.landed(touched).drop(BUCKET), touched)
         if BUCKET not in out.columns:
             out = out.withColumn(BUCKET, bucket_of(F.col("loan_id"), self.buckets))
-        out = out.withColumn(MARKER, F.lit(False))
-        markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        for f in out.schema.fields:
-            if f.name not in (BUCKET,):
-                markers = markers.withColumn(
-                    f.name, F.lit(True) if f.name == MARKER else F.lit(None).cast(f.dataType)
-                )
-        out = out.unionByName(markers.select(out.columns))
+        out = out.checkpoint()
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.result_path)
         )
+        filled = {r[0] for r in out.select(BUCKET).distinct().collect()}
+        for bucket in touched:
+            if bucket not in filled and (batch_id or not filled):
+                out.limit(0).drop(BUCKET).write.mode("overwrite").parquet(f"{self.result_path}/{BUCKET}={bucket}")
 
     def result(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.result_path).filter(~F.col(MARKER))
-        rows = rows.drop(MARKER)
-        if self.finish is not None:
-            return self.finish(rows)
-        return rows.drop(BUCKET)
+        rows = self.spark.read.parquet(self.result_path)
+        return self.finish(rows) if self.finish is not None else rows.drop(BUCKET)
 
 
 def run_to_end(stream: DataFrame, view: BucketedView) -> DataFrame:
@@ -135,11 +136,34 @@ def run_to_end(stream: DataFrame, view: BucketedView) -> DataFrame:
 def new_view(
     spark: SparkSession,
     name: str,
-    compute: Callable[[DataFrame, list[int]], DataFrame],
-    buckets: int = 16,
+    compute: Callable[[int], Callable[[DataFrame, list[int]], DataFrame]],
+    source: str | None = None,
+    buckets: int | None = None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
-    root: str | None = None,
 ) -> BucketedView:
-    """A view with its own folder under the shared work folder."""
-    root = root or f"{shared_work_dir(spark)}/duewatch/stream-{name}-{uuid.uuid4().hex[:12]}"
-    return BucketedView(spark, root, buckets, compute, finish)
+    """A view with its own folder under the shared work folder.
+
+    With a ``source`` folder the view is that folder's, and a later call goes on
+    with it as long as the code is the same; without one it is new each time.
+    ``compute`` is made for the number of buckets.
+    """
+    owner = stable_hash(f"{source}|{code_version()}", 12) if source else uuid.uuid4().hex[:12]
+    root = f"{shared_work_dir(spark)}/duewatch/stream-{name}-{owner}"
+    if source and not buckets:
+        buckets = _settled_buckets(spark, root, source)
+    buckets = buckets or FEWEST
+    return BucketedView(spark, root, buckets, compute(buckets), finish)
+
+
+def _settled_buckets(spark: SparkSession, root: str, source: str) -> int:
+    """The number of buckets the view began with, or a new one by the history's size."""
+    path = f"{root}/buckets"
+    try:
+        return spark.read.schema("n int").parquet(path).first()[0]
+    except AnalysisException as error:  # the view begins now
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows = spark.read.parquet(f"{source.rstrip('/')}/delinquency_history.parquet").count()
+    buckets = max(FEWEST, -(-rows // BUCKET_ROWS))
+    spark.createDataFrame([(buckets,)], "n int").coalesce(1).write.parquet(path)
+    return buckets

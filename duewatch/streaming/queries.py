@@ -12,7 +12,7 @@ from duewatch.functions import normalised_text, parse_long
 from duewatch.operators import never_pay
 from duewatch.plans.pipeline import EarlyDefaultRun
 from duewatch.sources import Inputs, read_inputs
-from duewatch.streaming.incremental import BUCKET, BucketedView, bucket_of, new_view, run_to_end
+from duewatch.streaming.incremental import BUCKET, BucketedView, bucket_of, new_view
 
 HISTORY_COLUMNS = [
     "observed_on", "loan_id", "borrower_id", "current_borrower_id", "product", "dpd",
@@ -35,36 +35,39 @@ def _restricted(inputs: Inputs, history: DataFrame, buckets: list[int], n: int)
     )
 
 
-def latest_observation_view(spark: SparkSession, cfg: RunConfig, buckets: int = 16) -> BucketedView:
+def latest_observation_view(
+    spark: SparkSession, cfg: RunConfig, source: str | None = None, buckets: int | None = None
+) -> BucketedView:
     return new_view(
-        spark, "latest-observation",
-        lambda history, _: never_pay.latest_observation(history, cfg), buckets,
+        spark, "latest-observation", lambda _: lambda history, touched: never_pay.latest_observation(history, cfg), source, buckets
     )
 
 
 def stage_view(
-    spark: SparkSession, folder: str, stage: str, cfg: RunConfig, buckets: int = 16
+    spark: SparkSession, folder: str, stage: str, cfg: RunConfig, source: str | None = None, buckets: int | None = None
 ) -> BucketedView:
     """Any stage of the batch run, maintained per bucket against the fixed
-    snapshot tables."""
+    snapshot tables of ``folder``."""
     inputs = read_inputs(spark, folder)
 
-    def compute(history: DataFrame, touched: list[int]) -> DataFrame:
-        scoped = _restricted(inputs, history, touched, buckets)
-        return EarlyDefaultRun(scoped, cfg).stage(stage)
+    def for_buckets(n: int):
+        return lambda history, touched: EarlyDefaultRun(_restricted(inputs, history, touched, n), cfg).stage(stage)
 
-    return new_view(spark, stage.replace("_", "-"), compute, buckets)
+    return new_view(spark, stage.replace("_", "-"), for_buckets, source, buckets)
 
 
-def daily_late_loans_view(spark: SparkSession, buckets: int = 16) -> BucketedView:
+def daily_late_loans_view(spark: SparkSession, source: str | None = None, buckets: int | None = None) -> BucketedView:
     """Per bucket: late loans and rows per day and product. Loan ids of
     different buckets are disjoint, so the distinct counts add up."""
-    def compute(history: DataFrame, _: list[int]) -> DataFrame:
-        h = history.withColumn(BUCKET, bucket_of(F.col("loan_id"), buckets))
-        return h.groupBy(BUCKET, "observed_on", normalised_text("product").alias("product_key")).agg(
-            F.countDistinct(F.when(F.col("dpd") > 0, F.col("loan_id"))).alias("late_loans"),
-            F.count(F.lit(1)).alias("row_count"),
-        )
+    def for_buckets(n: int):
+        def compute(history: DataFrame, _: list[int]) -> DataFrame:
+            h = history.withColumn(BUCKET, bucket_of(F.col("loan_id"), n))
+            return h.groupBy(BUCKET, "observed_on", normalised_text("product").alias("product_key")).agg(
+                F.countDistinct(F.when(F.col("dpd") > 0, F.col("loan_id"))).alias("late_loans"),
+                F.count(F.lit(1)).alias("row_count"),
+            )
+
+        return compute
 
     def finish(rows: DataFrame) -> DataFrame:
         return rows.groupBy("observed_on", "product_key").agg(
@@ -72,13 +75,12 @@ def daily_late_loans_view(spark: SparkSession, buckets: int = 16) -> BucketedVie
             F.sum("row_count").cast("bigint").alias("row_count"),
         )
 
-    return new_view(spark, "daily-late-loans", compute, buckets, finish)
+    return new_view(spark, "daily-late-loans", for_buckets, source, buckets, finish)
 
 
-def history_dedup_view(spark: SparkSession, buckets: int = 16) -> BucketedView:
-    """Per bucket: each distinct history row once (NULLs compare equal)."""
+def history_dedup_view(spark: SparkSession, source: str | None = None, buckets: int | None = None) -> BucketedView:
+    """Each distinct history row once (NULLs compare equal), partitioned by bucket."""
     return new_view(
-        spark, "history-dedup",
-        lambda history, _: history.select(HISTORY_COLUMNS).distinct(), buckets,
+        spark, "history-dedup", lambda _: lambda history, touched: history.select(HISTORY_COLUMNS).distinct(), source, buckets,
         lambda rows: rows.select(HISTORY_COLUMNS),
     )

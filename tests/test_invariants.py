@@ -56,3 +56,9 @@ def test_history_filters_reach_the_scan(spark, sf0001):
     assert "GreaterThan(dpd,0)" in plan
     plan = run.stage("card_first_due_inference")._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(observed_on,2023-01-01)" in plan
+
+
+def test_history_checks_shuffle_once(spark, sf0001):
+    for job in (jobs.history_gaps, jobs.history_duplicate_observations):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1, plan

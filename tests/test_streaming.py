@@ -58,3 +58,27 @@ def test_daily_late_loans_and_dedup(spark, shuffled_history_folder, sf0001):
     )
     dedup = _stream(spark, shuffled_history_folder, queries.history_dedup_view(spark, buckets=4)).toPandas()
     assert rows(dedup) == rows(hist.drop(columns=["product_key"]).drop_duplicates())
+
+
+def test_loans_without_history_and_a_later_run(spark, sf0001):
+    """History of one loan only, then of the others: results equal the batch's."""
+    folder = tempfile.mkdtemp(prefix="stream-in-", dir="/tmp")
+    for t in ["process_calendar", "product_map", "finance_loans", "card_accounts", "instalment_loans"]:
+        read_table(spark, sf0001, t).write.parquet(f"{folder}/{t}.parquet")
+    history = read_table(spark, sf0001, "delinquency_history")
+    one = history.select(F.min("loan_id")).first()[0]
+    for part in (history.filter(F.col("loan_id") == one), history.filter(F.col("loan_id") != one)):
+        part.write.mode("append").parquet(f"{folder}/delinquency_history.parquet")
+        view = queries.stage_view(spark, folder, "early_default_report", RunConfig(), folder)
+        got = incremental.run_to_end(incremental.history_stream(spark, folder), view)
+        expected = EarlyDefaultRun(read_inputs(spark, folder)).stage("early_default_report")
+        assert rows(got.toPandas()) == rows(expected.select(got.columns).toPandas())
+
+
+def test_the_deduplicated_table_holds_nothing_else(spark, odd):
+    view = queries.history_dedup_view(spark, odd)
+    incremental.run_to_end(incremental.history_stream(spark, odd), view)
+    stored = spark.read.parquet(view.result_path)
+    history = read_table(spark, odd, "delinquency_history")
+    assert set(stored.columns) == {*history.columns, incremental.BUCKET}
+    assert stored.count() == history.distinct().count()
