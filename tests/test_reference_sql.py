@@ -1,0 +1,14 @@
+"""A replayed run date moves the first stages as their reference SQL says."""
+
+import datetime as dt
+
+from duewatch import EarlyDefaultRun, RunConfig, read_inputs
+from duewatch.plans import reference_sql
+from helpers import assert_same, duck
+
+
+def test_replayed_defaults_match_sql(spark, sf0001, odd):
+    sql = reference_sql.stage_sql("first_payment_default", as_of="2024-07-01", lookback_year=2022, history_before="2024-07-01")
+    for folder in (sf0001, odd):
+        run = EarlyDefaultRun(read_inputs(spark, folder), RunConfig().replay(dt.date(2024, 7, 1)))
+        assert_same(run.stage("first_payment_default"), duck(folder).execute(sql).df())
