@@ -30,12 +30,14 @@ def cure_rate_by_month(fpd: DataFrame, portfolio: DataFrame, closing_dates: Data
     order = Window.orderBy("close_date")
     dates = closing_dates.select("close_date").distinct()
     dates = dates.select("close_date", *(F.lead("close_date", n).over(order).alias(f"_{n}") for n in (1, 2, 3)))
-    later = F.explode(F.array(*(F.struct(F.lit(n).alias("closings_later"), F.col(f"_{n}").alias("later_date")) for n in (1, 2, 3))))
-    dates = dates.select("close_date", later.alias("_later")).select("close_date", "_later.*")
-    status = portfolio.filter("dpd is not null").groupBy("loan_id", "borrower_id", F.col("close_date").alias("later_date")).agg(F.max("dpd").alias("_dpd"))
-    rows = fpd.filter("fpd").join(dates, "close_date").select("report_year", "report_month", "product", "closings_later", "loan_id", "borrower_id", "later_date")
+    later = (F.struct(F.lit(n).alias("closings_later"), F.col(f"_{n}").alias("later_date")) for n in (1, 2, 3))
+    dates = dates.select("close_date", F.explode(F.array(*later)).alias("_later")).select("close_date", "_later.*")
+    observed = portfolio.filter("dpd is not null").withColumnRenamed("close_date", "later_date")
+    status = observed.groupBy("loan_id", "borrower_id", "later_date").agg(F.max("dpd").alias("_dpd"))
+    group = ["report_year", "report_month", "product", "closings_later"]
+    rows = fpd.filter("fpd").join(dates, "close_date").select(*group, "loan_id", "borrower_id", "later_date")
     rows = rows.join(status, ["loan_id", "borrower_id", "later_date"], "left")
-    counted = rows.groupBy("report_year", "report_month", "product", "closings_later").agg(
+    counted = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("fpd_loans"), F.count("_dpd").alias("observed_loans"), _count(F.col("_dpd") <= 0).alias("cured_loans")
     )
     return counted.withColumn("cure_rate", F.when(F.col("observed_loans") > 0, F.col("cured_loans") / F.col("observed_loans")))
@@ -66,7 +68,8 @@ def loans_granted_after_default(fpd: DataFrame, window_days: int = 31) -> DataFr
     Defaults are first counted by borrower and day, so the running count goes
     over days: a borrower with very many loans has no more of them than others.
     """
-    rows = fpd.filter("borrower_id is not null").select("loan_id", "borrower_id", "opened_on", "product", "amount", "fpd", F.date_add("first_due", window_days).alias("_known"))
+    columns = ["loan_id", "borrower_id", "opened_on", "product", "amount", "fpd"]
+    rows = fpd.filter("borrower_id is not null").select(*columns, F.date_add("first_due", window_days).alias("_known"))
     known = rows.filter("fpd and _known is not null").select("borrower_id", F.col("_known").alias("_day"), F.lit(1).alias("_n"))
     opened = rows.filter("opened_on is not null").select("borrower_id", F.col("opened_on").alias("_day"), F.lit(0).alias("_n"))
     days = known.union(opened).groupBy("borrower_id", "_day").agg(F.sum("_n").alias("_n"))
@@ -80,9 +83,7 @@ def loans_granted_after_default(fpd: DataFrame, window_days: int = 31) -> DataFr
     own = F.coalesce(F.col("fpd") & (F.col("_known") <= F.col("opened_on")), F.lit(False))
     found = rows.join(days, ["borrower_id", "opened_on"]).withColumn("prior_defaults", F.col("_total") - own.cast("int"))
     first = F.when(own & (F.col("_known") == F.col("_first")), F.col("_second")).otherwise(F.col("_first"))
-    return found.filter("prior_defaults > 0").select(
-        "loan_id", "borrower_id", "opened_on", "product", "amount", "fpd", "prior_defaults", first.alias("first_known_on")
-    )
+    return found.filter("prior_defaults > 0").select(*columns, "prior_defaults", first.alias("first_known_on"))
 
 
 def never_pay_by_opening_channel(never_pay: DataFrame, originations: DataFrame) -> DataFrame:
