@@ -150,7 +150,10 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     both = both.withColumn("_edited", F.concat(kept, "_start"))
     versions = both.select(
         "doc_id", "next_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"),
-        F.explode(F.array(F.struct(F.lit(False).alias("edited"), F.col("text")), F.struct(F.lit(True).alias("edited"), F.col("_edited").alias("text")))).alias("_version"),
+        F.explode(F.array(
+            F.struct(F.lit(False).alias("edited"), F.col("text")),
+            F.struct(F.lit(True).alias("edited"), F.col("_edited").alias("text")),
+        )).alias("_version"),
     )
     keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "edited"]
     prints = fingerprints(versions.select(*keys[:-1], "_version.*"), *keys)

@@ -108,7 +108,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     def dealt(rows: DataFrame, blocks: int, column: str, others: int, other: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
-        return rows.select(F.size("v").alias("width"), F.pmod(own, F.lit(blocks)).alias(column), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other), "vec_id", "v")
+        every = F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))
+        return rows.select(
+            F.size("v").alias("width"), F.pmod(own, F.lit(blocks)).alias(column), F.explode(every).alias(other), "vec_id", "v"
+        )
 
     keys = ["width", "query_block", "block"]
     queries = dealt(vectors.filter(is_query), query_blocks, "query_block", candidate_blocks, "block")
