@@ -10,9 +10,14 @@ registers of similar sets tend to be equal.
 2. Registers are banded by threes. Documents of a bucket are compared with the
    bucket's smallest id only, which links a large group of near copies without
    listing its pairs.
-3. Components of these links are found. In the few buckets that still hold
-   several components, the documents of different ones are compared too, so no
-   link between candidates is lost and none within a component is repeated.
+3. Components of these links are found. Where a bucket still holds several
+   components with few pairs between them, these pairs are compared, too.
+4. Documents of buckets with many such pairs, as around a passage that many have
+   in common, are dealt anew by their rarest shingles, of which similar sets
+   share at least one. They are compared with some others drawn from each new
+   bucket until few pairs between components are left, and then with all those.
+   So no link that could join two components is left out, and pairs within a
+   component or around a common passage are not listed.
 
 A comparison first estimates the similarity jointly from all registers and both
 set sizes by maximum likelihood, drops the pair only if the threshold is
@@ -26,6 +31,8 @@ repeat an id count as one document; rows without an id are left out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +49,9 @@ SIMILARITY_PERCENT = 75
 # Natural logarithm of how much less likely than the best estimate the threshold
 # must be before a pair is dropped without counting.
 IMPOSSIBLE = 14.0
+# Documents of a bucket that all others are compared with in one round, and how
+# many pairs for each document are few enough to compare them all.
+DRAWN, FEW_PAIRS = 8, 4
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(20))
 _FACTORS = mix(_SEEDS) | np.uint64(1)
@@ -151,6 +161,68 @@ def links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int)
     return full.filter(100 * common >= percent * union).select("a", "b")
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets (bucket, doc_id) that every similar pair of the sets shares.
+
+    Two sets of a similarity t have at least one element in common among the
+    (1 - t) n + 1 that are the rarest of each. So documents that merely share a
+    common passage, however many, do not meet.
+    """
+    elements = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    known = elements.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    own = F.sort_array(F.collect_list(F.struct("sets", "bucket"))).alias("own")
+    common = elements.join(known, "bucket").groupBy("doc_id", "n").agg(own)
+    # Elements of one set only are the rarest; they can't be shared.
+    left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("own"))
+    return common.select("doc_id", left.cast("int").alias("left"), "own").filter("left > 0").select(F.explode(F.slice("own.bucket", F.lit(1), F.col("left"))).alias("bucket"), "doc_id")
+
+
+def _open_buckets(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows of the buckets that hold several components: bucket, doc_id, its
+    component, the bucket's pairs between components, and whether these are few."""
+    own = F.coalesce("component", "doc_id").alias("own")
+    placed = shared.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("bucket", "doc_id", own)
+    parts = placed.groupBy("bucket", "own").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+    mixed = parts.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("parts"))
+    across = (F.col("n") * F.col("n") - F.col("within")) / 2
+    mixed = mixed.filter("parts > 1").select("bucket", (across / F.col("n")).alias("across"), (across <= FEW_PAIRS * F.col("n")).alias("few"))
+    return placed.join(mixed, "bucket")
+
+
+def _pairs_across(open_: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a bucket that are of different components."""
+    one, other = (open_.select("bucket", F.col("doc_id").alias(x), F.col("own").alias(f"own_{x}")) for x in "ab")
+    return one.join(other, "bucket").filter("own_a < own_b").select("a", "b").distinct()
+
+
+def _join_buckets(shared: DataFrame, found: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of all links within buckets (bucket, doc_id), given some of them.
+
+    While the buckets' components still have many pairs between them, their
+    documents are compared with a few drawn by hash from each bucket, which
+    joins a large group in a few rounds. All pairs that are then left are compared.
+    """
+    turn, stuck = 0, False
+    while True:
+        components = connected_components(found).checkpoint()
+        open_ = _open_buckets(shared, components).checkpoint()
+        # Each row has its share of the bucket's pairs.
+        members, across = open_.agg(F.count(F.lit(1)), F.sum("across")).first()
+        if not members:
+            return components
+        if across <= FEW_PAIRS * members or stuck:
+            return connected_components(found.union(linked(_pairs_across(open_))))
+        orders = [F.xxhash64(F.lit(turn * DRAWN + i), "doc_id") for i in range(DRAWN)]
+        drawn = open_.groupBy("bucket").agg(
+            *(F.min_by("doc_id", order).alias(f"_doc{i}") for i, order in enumerate(orders)),
+            *(F.min_by("own", order).alias(f"_own{i}") for i, order in enumerate(orders)),
+        )
+        drawn = drawn.select("bucket", F.explode(F.array_distinct(F.array(*(F.struct(F.col(f"_doc{i}").alias("a"), F.col(f"_own{i}").alias("own_a")) for i in range(DRAWN))))).alias("_drawn"))
+        pairs = open_.join(drawn.select("bucket", "_drawn.*"), "bucket").filter("own != own_a").select("a", F.col("doc_id").alias("b")).distinct()
+        new = linked(pairs).checkpoint()
+        found, turn, stuck = found.union(new).checkpoint(), turn + 1, new.isEmpty()
+
+
 def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest id
     reachable over links, itself included) and kept (whether that is its own)."""
@@ -168,17 +240,11 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 
     to_head = shared.filter("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = links(to_head, sketches, sets, percent).checkpoint()
-    components = connected_components(found).checkpoint()
-
-    # Buckets that hold several components: compare across these.
-    own = F.coalesce("component", "doc_id").alias("own")
-    placed = shared.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("bucket", "doc_id", "head", own)
-    mixed = placed.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low < high")
-    open_ = placed.filter("doc_id != head").join(mixed.select("bucket"), "bucket")
-    one, other = open_.select("bucket", F.col("doc_id").alias("a"), F.col("own").alias("own_a")), open_.select("bucket", F.col("doc_id").alias("b"), F.col("own").alias("own_b"))
-    across = one.join(other, "bucket").filter("own_a < own_b").select("a", "b").distinct()
-    more = links(across, sketches, sets, percent)
-    components = connected_components(found.union(more))
+    open_ = _open_buckets(shared, connected_components(found)).checkpoint()
+    more = links(_pairs_across(open_.filter("few")), sketches, sets, percent)
+    apart = open_.filter("not few").select("doc_id").distinct()
+    rare = rare_shingles(sets.join(apart, "doc_id", "left_semi"), percent).checkpoint()
+    components = _join_buckets(rare, found.union(more).checkpoint(), lambda pairs: links(pairs, sketches, sets, percent))
 
     # Every document has the component of its class.
     classes = classes.join(components.withColumnRenamed("vertex", "first"), "first", "left")
