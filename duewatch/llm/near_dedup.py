@@ -174,7 +174,8 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     common = elements.join(known, "bucket").groupBy("doc_id", "n").agg(own)
     # Elements of one set only are the rarest; they can't be shared.
     left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("own"))
-    return common.select("doc_id", left.cast("int").alias("left"), "own").filter("left > 0").select(F.explode(F.slice("own.bucket", F.lit(1), F.col("left"))).alias("bucket"), "doc_id")
+    shared = common.select("doc_id", left.cast("int").alias("left"), "own").filter("left > 0")
+    return shared.select(F.explode(F.slice("own.bucket", F.lit(1), F.col("left"))).alias("bucket"), "doc_id")
 
 
 def _open_buckets(shared: DataFrame, components: DataFrame) -> DataFrame:
@@ -182,10 +183,18 @@ def _open_buckets(shared: DataFrame, components: DataFrame) -> DataFrame:
     component, the bucket's pairs between components, and whether these are few."""
     own = F.coalesce("component", "doc_id").alias("own")
     placed = shared.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("bucket", "doc_id", own)
-    parts = placed.groupBy("bucket", "own").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-    mixed = parts.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("parts"))
+    parts = placed.groupBy("bucket", "own").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    mixed = parts.groupBy("bucket").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("n") * F.col("n")).alias("within"),
+        F.count(F.lit(1)).alias("parts"),
+        F.bit_xor("members").alias("members"),
+    )
     across = (F.col("n") * F.col("n") - F.col("within")) / 2
-    mixed = mixed.filter("parts > 1").select("bucket", (across / F.col("n")).alias("across"), (across <= FEW_PAIRS * F.col("n")).alias("few"))
+    # Of buckets with the same documents, as those of one passage, one is enough.
+    mixed = mixed.filter("parts > 1").dropDuplicates(["n", "members"]).select(
+        "bucket", (across / F.col("n")).alias("across"), (across <= FEW_PAIRS * F.col("n")).alias("few")
+    )
     return placed.join(mixed, "bucket")
 
 
@@ -217,7 +226,8 @@ def _join_buckets(shared: DataFrame, found: DataFrame, linked: Callable[[DataFra
             *(F.min_by("doc_id", order).alias(f"_doc{i}") for i, order in enumerate(orders)),
             *(F.min_by("own", order).alias(f"_own{i}") for i, order in enumerate(orders)),
         )
-        drawn = drawn.select("bucket", F.explode(F.array_distinct(F.array(*(F.struct(F.col(f"_doc{i}").alias("a"), F.col(f"_own{i}").alias("own_a")) for i in range(DRAWN))))).alias("_drawn"))
+        each = (F.struct(F.col(f"_doc{i}").alias("a"), F.col(f"_own{i}").alias("own_a")) for i in range(DRAWN))
+        drawn = drawn.select("bucket", F.explode(F.array_distinct(F.array(*each))).alias("_drawn"))
         pairs = open_.join(drawn.select("bucket", "_drawn.*"), "bucket").filter("own != own_a").select("a", F.col("doc_id").alias("b")).distinct()
         new = linked(pairs).checkpoint()
         found, turn, stuck = found.union(new).checkpoint(), turn + 1, new.isEmpty()
