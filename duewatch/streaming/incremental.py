@@ -15,8 +15,11 @@ stream is split into ``buckets`` by a hash of the loan id, and
    computes every bucket, so results that need no history are there, too.
 
 A view of a data folder has a folder of its own under the shared work folder. A
-later run goes on where the last one ended and leaves no copies. Its number of
-buckets follows the size of the history when the view begins.
+later run goes on where the last one ended and leaves no copies. If other tables
+that the result needs have changed since, it computes all buckets again. If a
+history file already taken has changed or is gone, the view begins anew in a
+folder beside the old one, which stays. The number of buckets follows the size
+of the history when the view begins.
 
 The cost of a micro-batch follows the buckets it touches; by default a batch
 takes all files that are there. The state lives in shared storage, not in
@@ -67,7 +70,8 @@ class BucketedView:
     ``compute(history, buckets)`` returns the result rows of the given buckets
     from their landed history; they carry the loan id or a ``BUCKET`` column.
     ``finish(rows)`` turns the stored rows into the published result (by default
-    it drops the bucket).
+    it drops the bucket). ``tables`` are those of the ``source`` folder, beside the
+    history, that the result depends on.
     """
 
     spark: SparkSession
@@ -75,6 +79,8 @@ class BucketedView:
     buckets: int
     compute: Callable[[DataFrame, list[int]], DataFrame]
     finish: Callable[[DataFrame], DataFrame] | None = None
+    source: str | None = None
+    tables: tuple[str, ...] = ()
     _schema: object = None
 
     @property
@@ -96,8 +102,11 @@ class BucketedView:
         touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
         if batch_id == 0:
             touched = list(range(self.buckets))
-        if not touched:
-            return
+        if touched:
+            self.recompute(touched, first=batch_id == 0)
+
+    def recompute(self, touched: list[int], first: bool = False) -> None:
+        """Replaces the result of the given buckets by that of all landed history."""
         out = self.compute(self.landed(touched).drop(BUCKET), touched)
         if BUCKET not in out.columns:
             out = out.withColumn(BUCKET, bucket_of(F.col("loan_id"), self.buckets))
@@ -110,7 +119,7 @@ class BucketedView:
         )
         filled = {r[0] for r in out.select(BUCKET).distinct().collect()}
         for bucket in touched:
-            if bucket not in filled and (batch_id or not filled):
+            if bucket not in filled and (not first or not filled):
                 out.limit(0).drop(BUCKET).write.mode("overwrite").parquet(f"{self.result_path}/{BUCKET}={bucket}")
 
     def result(self) -> DataFrame:
@@ -121,6 +130,7 @@ class BucketedView:
 def run_to_end(stream: DataFrame, view: BucketedView) -> DataFrame:
     """Processes every history row available now in micro-batches and
     returns the maintained result."""
+    tables = _version(view.spark, view.source, view.tables) if view.tables else None
     query = (
         stream.writeStream.foreachBatch(view.process_batch)
         .option("checkpointLocation", f"{view.root}/checkpoint")
@@ -130,6 +140,11 @@ def run_to_end(stream: DataFrame, view: BucketedView) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if tables:
+        _follow_tables(view, tables)
+    if view.source:
+        # Notes files that came after the view was made and were taken, too.
+        _generation(view.spark, view.root.rpartition("/")[0], view.source)
     return view.result()
 
 
@@ -140,29 +155,85 @@ def new_view(
     source: str | None = None,
     buckets: int | None = None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    tables: tuple[str, ...] = (),
+    settings: str = "",
 ) -> BucketedView:
     """A view with its own folder under the shared work folder.
 
     With a ``source`` folder the view is that folder's, and a later call goes on
-    with it as long as the code is the same; without one it is new each time.
-    ``compute`` is made for the number of buckets.
+    with it as long as the code and the ``settings`` are the same; without one it
+    is new each time. ``compute`` is made for the number of buckets.
     """
-    owner = stable_hash(f"{source}|{code_version()}", 12) if source else uuid.uuid4().hex[:12]
+    owner = stable_hash(f"{source}|{settings}|{code_version()}", 12) if source else uuid.uuid4().hex[:12]
     root = f"{shared_work_dir(spark)}/duewatch/stream-{name}-{owner}"
+    if source:
+        root = f"{root}/{_generation(spark, root, source)}"
     if source and not buckets:
         buckets = _settled_buckets(spark, root, source)
     buckets = buckets or FEWEST
-    return BucketedView(spark, root, buckets, compute(buckets), finish)
+    return BucketedView(spark, root, buckets, compute(buckets), finish, source, tables if source else ())
 
 
-def _settled_buckets(spark: SparkSession, root: str, source: str) -> int:
-    """The number of buckets the view began with, or a new one by the history's size."""
-    path = f"{root}/buckets"
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table of the view's notes, if there is one yet."""
     try:
-        return spark.read.schema("n int").parquet(path).first()[0]
-    except AnalysisException as error:  # the view begins now
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        return None
+
+
+def _files(spark: SparkSession, source: str, tables: tuple[str, ...]) -> DataFrame:
+    """Path, size and time of the files of some tables; contents are not read."""
+    paths = [f"{source.rstrip('/')}/{name}.parquet" for name in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", "modificationTime")
+
+
+def _version(spark: SparkSession, source: str, tables: tuple[str, ...]) -> str:
+    """Changes with any file of the tables."""
+    row = _files(spark, source, tables).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def _follow_tables(view: BucketedView, version: str) -> None:
+    """Computes all buckets again if the tables have changed since the last run."""
+    path = f"{view.root}/tables"
+    notes = _stored(view.spark, path, "run int, version string")
+    last = notes.orderBy(F.desc("run")).first() if notes is not None else None
+    if last and last.version == version:
+        return
+    if last:
+        view.recompute(list(range(view.buckets)))
+    row = [(last.run + 1 if last else 0, version)]
+    view.spark.createDataFrame(row, "run int, version string").coalesce(1).write.mode("append").parquet(path)
+
+
+def _generation(spark: SparkSession, root: str, source: str) -> int:
+    """How often the view had to begin anew, as a history file taken had changed.
+
+    Notes the files that are there now as taken."""
+    path, columns = f"{root}/taken", ["path", "length", "modificationTime"]
+    files, generation = _files(spark, source, ("delinquency_history",)), 0
+    notes = _stored(spark, path, "generation int, path string, length long, modificationTime timestamp")
+    if notes is not None:
+        generation = notes.agg(F.max("generation")).first()[0]
+        taken = notes.filter(F.col("generation") == generation).select(columns)
+        if taken.join(files, columns, "left_anti").isEmpty():
+            files = files.join(taken, columns, "left_anti")
+        else:
+            generation += 1
+    if not files.isEmpty():
+        files.select(F.lit(generation).alias("generation"), *columns).coalesce(1).write.mode("append").parquet(path)
+    return generation
+
+
+def _settled_buckets(spark: SparkSession, root: str, source: str) -> int:
+    """The number of buckets the view began with, or a new one by the history's size."""
+    path = f"{root}/buckets"
+    if (stored := _stored(spark, path, "n int")) is not None:
+        return stored.first()[0]
     rows = spark.read.parquet(f"{source.rstrip('/')}/delinquency_history.parquet").count()
     buckets = max(FEWEST, -(-rows // BUCKET_ROWS))
     spark.createDataFrame([(buckets,)], "n int").coalesce(1).write.parquet(path)

@@ -11,7 +11,7 @@ from duewatch.config import RunConfig
 from duewatch.functions import normalised_text, parse_long
 from duewatch.operators import never_pay
 from duewatch.plans.pipeline import EarlyDefaultRun
-from duewatch.sources import Inputs, read_inputs
+from duewatch.sources import RUN_TABLES, Inputs, read_inputs
 from duewatch.streaming.incremental import BUCKET, BucketedView, bucket_of, new_view
 
 HISTORY_COLUMNS = [
@@ -39,21 +39,23 @@ def latest_observation_view(
     spark: SparkSession, cfg: RunConfig, source: str | None = None, buckets: int | None = None
 ) -> BucketedView:
     return new_view(
-        spark, "latest-observation", lambda _: lambda history, touched: never_pay.latest_observation(history, cfg), source, buckets
+        spark, "latest-observation", lambda _: lambda history, touched: never_pay.latest_observation(history, cfg), source, buckets,
+        settings=cfg.fingerprint(),
     )
 
 
 def stage_view(
     spark: SparkSession, folder: str, stage: str, cfg: RunConfig, source: str | None = None, buckets: int | None = None
 ) -> BucketedView:
-    """Any stage of the batch run, maintained per bucket against the fixed
+    """Any stage of the batch run, maintained per bucket against the
     snapshot tables of ``folder``."""
     inputs = read_inputs(spark, folder)
 
     def for_buckets(n: int):
         return lambda history, touched: EarlyDefaultRun(_restricted(inputs, history, touched, n), cfg).stage(stage)
 
-    return new_view(spark, stage.replace("_", "-"), for_buckets, source, buckets)
+    tables = tuple(name for name in RUN_TABLES if name != "delinquency_history")
+    return new_view(spark, stage.replace("_", "-"), for_buckets, source, buckets, tables=tables, settings=cfg.fingerprint())
 
 
 def daily_late_loans_view(spark: SparkSession, source: str | None = None, buckets: int | None = None) -> BucketedView:

@@ -1,6 +1,8 @@
 """Streamed history gives the batch results, whatever the order and batching."""
 
+import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,36 @@ def test_loans_without_history_and_a_later_run(spark, sf0001):
         assert rows(got.toPandas()) == rows(expected.select(got.columns).toPandas())
 
 
+def test_changed_tables_settings_and_history_files_count(spark, sf0001):
+    """A later run equals the batch's after a new snapshot, other settings and rewritten history."""
+    folder = tempfile.mkdtemp(prefix="stream-in-", dir="/tmp")
+    for t in ["process_calendar", "product_map", "card_accounts", "instalment_loans"]:
+        read_table(spark, sf0001, t).write.parquet(f"{folder}/{t}.parquet")
+    loans, history = (read_table(spark, sf0001, t) for t in ("finance_loans", "delinquency_history"))
+    loans.filter("loan_id % 2 = 0").write.parquet(f"{folder}/finance_loans.parquet")
+    file = f"{folder}/delinquency_history.parquet"
+
+    def write_history(part):
+        part.coalesce(1).write.parquet(new := tempfile.mkdtemp(prefix="history-", dir="/tmp") + "/new")
+        shutil.copyfile(next(Path(new).glob("*.parquet")), file)
+
+    write_history(history.filter("loan_id % 3 = 0"))
+
+    def check(cfg):
+        view = queries.stage_view(spark, folder, "early_default_report", cfg, folder)
+        got = rows(incremental.run_to_end(incremental.history_stream(spark, folder), view).toPandas())
+        expected = EarlyDefaultRun(read_inputs(spark, folder), cfg).stage("early_default_report")
+        assert got == rows(expected.toPandas()[list(view.result().columns)])
+        return got
+
+    first = check(RunConfig())
+    loans.filter("loan_id % 2 = 1").write.mode("append").parquet(f"{folder}/finance_loans.parquet")
+    second = check(RunConfig())
+    check(RunConfig(tolerance_days=400))
+    write_history(history)
+    assert first != second != check(RunConfig())
+
+
 def test_the_deduplicated_table_holds_nothing_else(spark, odd):
     view = queries.history_dedup_view(spark, odd)
     incremental.run_to_end(incremental.history_stream(spark, odd), view)
