@@ -89,10 +89,16 @@ def text_form(print_: Column) -> Column:
 
 
 def deviations(print_: Column) -> Column:
-    """How far each phrase lane is from one half of the phrases, twice over."""
+    """How far each phrase lane is from one half of the phrases, twice over.
+
+    Counts of 65,536 phrases or more have wrapped, but what they deviate by is
+    known as long as it is below 32,768; only a few phrases repeated tens of
+    thousands of times go beyond that."""
 
     def centred(x: Column) -> Column:
-        return F.array(*(2 * F.shiftrightunsigned(x, at).bitwiseAND(_LOW16) - print_[0].bitwiseAND(_LOW16) for at in range(0, 64, 16)))
+        plain = [2 * F.shiftrightunsigned(x, at).bitwiseAND(_LOW16) - print_[0] for at in range(0, 64, 16)]
+        signed = [(lane + 2**15).bitwiseAND(_LOW16) - 2**15 for lane in plain]
+        return F.when(print_[0] <= _LOW16, F.array(*plain)).otherwise(F.array(*signed))
 
     return F.flatten(F.transform(F.slice(print_, _WHOLE + 2, 99), centred)).cast("array<double>")
 

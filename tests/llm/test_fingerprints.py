@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from duewatch.llm.fingerprints import edit_likeness, fingerprints, plus, text_form
+from duewatch.llm.fingerprints import deviations, edit_likeness, fingerprints, likeness, plus, text_form
 
 LINES = ["One line, with parts.", "Another one: longer, with more parts.", "", "A third."]
 
@@ -42,6 +42,17 @@ def test_edits_against_plain_python(documents, odd_documents, no_documents):
     assert edit_likeness(no_documents).count() == 0
 
 
+def test_likeness_of_texts_with_very_many_phrases(spark):
+    texts = spark.range(1).select(*(
+        F.expr(f"array_join(transform(sequence({first}, {first} + 79999), x -> concat('w', x)), ', ')").alias(name)
+        for name, first in (("one", 0), ("half", 40000), ("other", 200000))
+    ))
+    rows = texts.select(F.explode(F.create_map(*(x for c in texts.columns for x in (F.lit(c), F.col(c))))).alias("name", "text"))
+    found = fingerprints(rows, "name").select("name", deviations(F.col("print")).alias("lanes")).groupBy().pivot("name", texts.columns).agg(F.first("lanes"))
+    near, far = found.select(likeness(F.col("one"), F.col("half")), likeness(F.col("one"), F.col("other"))).first()
+    assert 0.25 < near < 0.75 and far < 0.3
+
+
 def test_an_edited_half_is_nearer_than_the_next_text(documents):
     rows = edit_likeness(documents).collect()
     assert sum(row.near_edited > row.near_next for row in rows) > 0.9 * len(rows)
