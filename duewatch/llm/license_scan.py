@@ -2,7 +2,7 @@
 
 Licences are copied with other case, punctuation, line breaks, spellings and
 copyright holders. In canonical form these differences are gone: lines that
-state a copyright are dropped, letters are in lower case, everything but letters
+state a copyright and list numbers are dropped, letters are in lower case, everything but letters
 and digits is a single space, and words with several spellings have one. What
 is left of a text is hashed as a whole and joined with the digests of all known
 licences. Each document is looked up as a whole and line by line, so a document
@@ -21,6 +21,8 @@ from duewatch.llm.license_texts import known_licenses
 
 # A line that says who holds the copyright, and since when.
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b(?! (?:notice|holder|owner))|\(c\)|©).*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
+# The number of a list's item, at the start of a line or after a sentence.
+LIST_NUMBER = r"(?m)(?:^|[.:;]\s)[^\p{L}\p{N}.]*+\d{1,2}[.)](?=\s)"
 # Spellings that mean the same, each with the one that stands for it.
 SPELLINGS = [
     ("licence", "license"),
@@ -36,7 +38,7 @@ SPELLINGS = [
 
 def canonical(text: Column) -> Column:
     """The text without what may differ between copies of a licence."""
-    words = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
+    words = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), LIST_NUMBER, " "))
     words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS:
         words = F.replace(words, F.lit(other), F.lit(usual))

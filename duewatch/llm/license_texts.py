@@ -1,9 +1,12 @@
 """Licence texts and notices that a scan knows.
 
-Full texts are given without their copyright lines, which a scan ignores.
+Short texts are given without their copyright lines, which a scan ignores; long
+ones are files in the folder ``licenses``, named by their identifiers.
 Notices are built from the phrases that open them and the names of licences.
 """
 
+from pathlib import Path
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -74,6 +77,25 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+# For more information, see these sites.
+UNLICENSE_SITES = ["http://unlicense.org/", "http://unlicense.org", "http://www.unlicense.org/"]
+# What may follow a licence of several pages: how to apply it.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
+
 TEXTS = [
     ("MIT", MIT),
     ("MIT", f"MIT License\n\n{MIT}"),
@@ -87,6 +109,8 @@ TEXTS = [
     ("Zlib", ZLIB),
     ("Zlib", f"zlib License\n\n{ZLIB}"),
     ("Apache-2.0", APACHE_HEADER),
+    ("Unlicense", UNLICENSE),
+    *(("Unlicense", f"{UNLICENSE} For more information, please refer to {site}") for site in UNLICENSE_SITES),
 ]
 
 # Names of licences in notices.
@@ -117,6 +141,18 @@ OPENINGS = ["", "Licensed under", "Released under", "Distributed under", "Availa
 SUBJECTS = ["", "This work is", "This software is", "This project is", "This file is", "This document is", "This text is"]
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """The licences of several pages, each with and without what follows its terms."""
+    found = []
+    for file in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        found.append((file.stem, text))
+        terms, end, _ = text.partition(LAST_LINE)
+        if end:
+            found += [(file.stem, terms + end), (file.stem, terms)]
+    return found
+
+
 def known_licenses() -> list[tuple[str, str]]:
     """Licence identifiers with the texts and notices that stand for them."""
     notices = [
@@ -127,4 +163,4 @@ def known_licenses() -> list[tuple[str, str]]:
         for article in ("", "the")
         if opening or not subject
     ]
-    return TEXTS + notices
+    return TEXTS + long_texts() + notices

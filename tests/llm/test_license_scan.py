@@ -1,5 +1,5 @@
 from duewatch.llm.license_scan import scan
-from duewatch.llm.license_texts import BSD_2, BSD_WARRANTY, MIT
+from duewatch.llm.license_texts import BSD_2, BSD_3, BSD_WARRANTY, MIT, UNLICENSE, long_texts
 
 
 def test_copies_in_other_dress_are_found(spark, odd_documents, no_documents):
@@ -18,6 +18,18 @@ def test_copies_in_other_dress_are_found(spark, odd_documents, no_documents):
     assert scan(odd_documents).count() == scan(no_documents).count() == 0
 
 
+def test_long_licenses_and_lists_with_bullets(spark):
+    texts = [*long_texts(), ("Unlicense", UNLICENSE)]
+    bullets = BSD_2 + BSD_3 + BSD_WARRANTY
+    for number in "123":
+        bullets = bullets.replace(f"{number}. ", "* ")
+    texts.append(("BSD-3-Clause", bullets))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in texts}
+    table = spark.createDataFrame([(i, text.upper()) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license_id) for r in scan(table).collect() if r.line == 0}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
+
+
 def test_own_licenses(spark, odd_documents):
     own = spark.createDataFrame([("house", "A B, c: D!")], "license_id string, text string")
     assert [(r.doc_id, r.license_id) for r in scan(odd_documents, own).collect()] == [(7, "house")]
