@@ -1,8 +1,8 @@
 """Licence texts and notices in documents, by digests of their canonical form.
 
 Licences are copied with other case, punctuation, line breaks, spellings and
-copyright holders. In canonical form these differences are gone: lines that
-state a copyright and list numbers are dropped, letters are in lower case, everything but letters
+copyright holders. In canonical form these differences are gone: copyright
+statements and list numbers are dropped, letters are in lower case, everything but letters
 and digits is a single space, and words with several spellings have one. What
 is left of a text is hashed as a whole and joined with the digests of all known
 licences. Each document is looked up as a whole and line by line, so a document
@@ -19,10 +19,21 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.license_texts import known_licenses
 
-# A line that says who holds the copyright, and since when.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b(?! (?:notice|holder|owner))|\(c\)|©).*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
-# The number of a list's item, at the start of a line or after a sentence.
-LIST_NUMBER = r"(?m)(?:^|[.:;]\s)[^\p{L}\p{N}.]*+\d{1,2}[.)](?=\s)"
+# What follows a copyright statement, if not the end of its sentence or an empty line.
+NEXT = (
+    r"(?i:all\s+rights\s+reserved|copyright\b|©|\(c\)|permission\s+(?:is|to)\b|redistribution\s+and\s+use|everyone\s+is\s+permitted"
+    r"|(?:licensed|released|distributed|available|published)\s+under|this\s+(?:work|software|project|file|document|text|program|library)\s+is)"
+)
+# Who holds the copyright, and since when. The word alone opens a statement only
+# at the start of a line and before a name; "(c)" alone only before a year.
+COPYRIGHT = (
+    r"(?:(?i:(?:\(c\)\s*|©\s*)?\bcopyright[\s:]*(?:\(c\)|©|(?=[\[<{]?(?:\d{4}|yyyy|year)))|©|\(c\)(?=\s*\d{4}))"
+    r"|(?m:^)[^\p{L}\p{N}\n]*Copyright\s+(?!(?i:licen[cs]e|notice|holder|owner|law|act\b))(?=[\[<{\p{Lu}]))"
+    r"(?:[\s\S]{0,300}?(?:(?<!\b\p{L})\.(?=\s+[^\p{Ll}\s]|\s*\z)|(?=\n[^\p{L}\p{N}\n]*\n)|(?=\b" + NEXT + r")|\z)|[^\n]*)"
+    r"|(?i:\ball\s+rights\s+reserved\b)"
+)
+# The number of a list's item or heading.
+LIST_NUMBER = r"(?<![\p{L}\p{N}.])\d{1,2}[.)](?=\s+[\p{L}\"“'])"
 # Spellings that mean the same, each with the one that stands for it.
 SPELLINGS = [
     ("licence", "license"),
@@ -38,7 +49,7 @@ SPELLINGS = [
 
 def canonical(text: Column) -> Column:
     """The text without what may differ between copies of a licence."""
-    words = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), LIST_NUMBER, " "))
+    words = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT, " "), LIST_NUMBER, " "))
     words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS:
         words = F.replace(words, F.lit(other), F.lit(usual))

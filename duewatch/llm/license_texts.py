@@ -1,6 +1,6 @@
 """Licence texts and notices that a scan knows.
 
-Short texts are given without their copyright lines, which a scan ignores; long
+Short texts are given without their copyright statements, which a scan ignores; long
 ones are files in the folder ``licenses``, named by their identifiers.
 Notices are built from the phrases that open them and the names of licences.
 """

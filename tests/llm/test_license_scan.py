@@ -30,6 +30,24 @@ def test_long_licenses_and_lists_with_bullets(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(texts)}
 
 
+def test_only_the_copyright_statement_is_left_out(spark):
+    # Invented holders around public licence texts.
+    apache = next(text for name, text in long_texts() if name == "Apache-2.0")
+    one_line = " ".join(MIT.split())
+    texts = [
+        ("MIT", "Copyright (c) 2020 Foo. Released under the MIT License."),
+        ("MIT", f"MIT License Copyright (c) 2020 J. R. Foo {one_line}"),
+        ("MIT", f"(c) 2019-2021 Foo Inc. All rights reserved. {one_line}"),
+        ("MIT", f"Copyright The Foo Authors\n\n{MIT}"),
+        ("MIT", f"Copyright 2020 The Foo of the\nUniversity of Bar. All rights reserved.\n\n{MIT}"),
+        ("Apache-2.0", " ".join(apache.split())),
+        ("Apache-2.0", apache.replace(" copyright license", "\ncopyright license").replace(" (c) You", "\n(c) You")),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license_id) for r in scan(table).collect() if r.line == 0}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
+
+
 def test_own_licenses(spark, odd_documents):
     own = spark.createDataFrame([("house", "A B, c: D!")], "license_id string, text string")
     assert [(r.doc_id, r.license_id) for r in scan(odd_documents, own).collect()] == [(7, "house")]
