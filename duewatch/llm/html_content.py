@@ -10,7 +10,9 @@ short ones included.
 
 Parts that are never main text are left out by what they are: scripts, styles,
 forms, menus, footers, sidebars, and elements whose class, id or role names
-them as adverts, notices, comments and the like.
+them as adverts, notices, comments and the like. A name such as no-sidebar or
+with-comments says nothing about the part itself; and a part that has the
+page's article, or nearly all its text, is shown whatever its name.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ NAMED = re.compile(
     r"(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that say what a page or part has or lacks, not what it is.
+HAVING = re.compile(r"(?:^|[_-])(?:no|not|has|have|with|without)[_-]", re.IGNORECASE)
 # How far a block's ratio spreads to its neighbours.
 SMOOTHING = 2.0
 
@@ -51,8 +55,12 @@ SMOOTHING = 2.0
 class PageBlocks(HTMLParser):
     """Collects a page's blocks of text with their tags and holding elements."""
 
-    def __init__(self) -> None:
+    def __init__(self, shown: frozenset[int] = frozenset()) -> None:
+        """``shown`` are places of start tags whose names don't hide them."""
         super().__init__(convert_charrefs=True)
+        self.shown, self.started = shown, 0
+        self.named = 0  # place of the outermost part that is hidden by its name alone
+        self.left_out: dict[int, list[int]] = {}  # its letters, and its letters in articles
         self.open: list[tuple[str, int]] = []  # tag, and the hidden depth before it
         self.hidden = 0
         self.parents, self.kinds, self.holder = [-1], ["html"], 0
@@ -75,20 +83,43 @@ class PageBlocks(HTMLParser):
             return
         if tag == "body" and self.open and self.open[-1][0] == "head":
             self.handle_endtag("head")
-        named = any(value and NAMED.search(value) for name, value in attrs if name in ("class", "id", "role"))
+        self.started += 1
+        named = self.started not in self.shown and any(
+            NAMED.search(part) and not HAVING.search(part)
+            for name, value in attrs if value and name in ("class", "id", "role") for part in value.split()
+        )
         aside = tag in ASIDE or tag == "header" and not self.within("article")
-        hides = tag in SILENT or aside or named and tag not in ("body", "html", "article", "main")
+        hides = tag in SILENT or aside or named and not self.hidden and tag not in ("body", "html", "article", "main")
         if hides or tag in HOLDERS or self.hidden:
             self.open.append((tag, self.hidden))
             self.hidden += hides
+            if hides and self.hidden == 1 and tag not in SILENT and not aside:
+                self.named = self.started
+                self.left_out[self.started] = [0, 0]
         if tag in HOLDERS:
             self.holders.append(self.holder)
             self.parents.append(self.holder)
             self.kinds.append(tag)
             self.holder = len(self.parents) - 1
 
-    def within(self, kind: str) -> bool:
-        return any(tag == kind for tag, _ in self.open)
+    def within(self, *kinds: str) -> bool:
+        return any(tag in kinds for tag, _ in self.open)
+
+    def wrongly_hidden(self) -> set[int]:
+        """Parts hidden by name that have the page's article or nearly all its text."""
+        seen = sum(len("".join(text.split())) for text, _, _ in self.blocks)
+        total = seen + sum(size for size, _ in self.left_out.values())
+        articles = any(self.kinds[holder] in ("article", "main") for holder in self.holding())
+        return {at for at, (size, own) in self.left_out.items() if size and (not articles and own > total / 2 or size >= 0.9 * total)}
+
+    def holding(self) -> set[int]:
+        """All elements with text that is shown."""
+        found: set[int] = set()
+        for _, _, holder in self.blocks:
+            while holder >= 0 and holder not in found:
+                found.add(holder)
+                holder = self.parents[holder]
+        return found
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -103,6 +134,8 @@ class PageBlocks(HTMLParser):
             return  # closes nothing that matters here
         while self.open:
             last, self.hidden = self.open.pop()
+            if not self.hidden:
+                self.named = 0
             if last in HOLDERS:
                 self.holder = self.holders.pop()
             if last == tag:
@@ -111,6 +144,10 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
+        elif self.hidden == 1 and self.named:
+            size = len("".join(data.split()))
+            self.left_out[self.named][0] += size
+            self.left_out[self.named][1] += size * self.within("article", "main")
 
 
 def dense(blocks: list[tuple[str, int, int]]) -> np.ndarray:
@@ -133,10 +170,15 @@ def dense(blocks: list[tuple[str, int, int]]) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The article of a page as one line; empty if the page has no text."""
-    page = PageBlocks()
-    page.feed(html)
-    page.close()
-    page.end_block()
+    shown: frozenset[int] = frozenset()
+    while True:
+        page = PageBlocks(shown)
+        page.feed(html)
+        page.close()
+        page.end_block()
+        if not (more := page.wrongly_hidden()):
+            break
+        shown |= more
     if not page.blocks:
         return ""
     votes = np.zeros(len(page.parents))

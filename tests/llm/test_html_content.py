@@ -18,6 +18,13 @@ def test_the_article_is_found_without_its_element():
     assert main_text(page) == TEXT
 
 
+def test_names_of_wrappers_hide_no_article():
+    for name in ("layout no-sidebar", "with-comments", "page_has-banner", "content-sidebar", "search widget"):
+        for page in (PAGE, PAGE.replace("<article>", "<div>").replace("</article>", "</div>")):
+            wrapped = page.replace("<header>", f'<div class="{name}"><div id="{name}"><header>').replace("</footer>", "</footer></div></div>")
+            assert main_text(wrapped) == TEXT
+
+
 def test_odd_pages(spark):
     html = [None, "", "<p>", "no tags", "<p>cut off <b>in the mid", "<<>>&&&;", "<nav>Home", PAGE]
     rows = [(i, None, text, "x") for i, text in enumerate(html)]
