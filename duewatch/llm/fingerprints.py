@@ -139,12 +139,13 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     to as many from the start of the next document by id, or all it has. One row
     per document: doc_id, n_chars, edited_sha256, both fingerprints, and the
     likeness of the document's to the edited one and to the next document's.
-    Rows that repeat an id count as one document, that with the smallest text;
-    rows without an id are left out.
+    Rows that repeat an id count as one document, that with the shortest text (of
+    several, the first in order); rows without an id are left out.
     """
     shared_work_dir(documents.sparkSession)  # makes sure a checkpoint folder is set
-    texts = documents.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = texts.groupBy("doc_id").agg(F.min(F.char_length("text")).alias("_size"))
+    rows = documents.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = rows.groupBy("doc_id").agg(F.min(F.char_length("text")).alias("_size"))
+    texts = rows.groupBy("doc_id").agg(F.min(F.struct(F.char_length("text").alias("size"), "text")).alias("_least")).select("doc_id", "_least.text")
     order = following(sizes.withColumn("half", F.floor(F.col("_size") / 2).cast("int")).select("doc_id", "half"))
     # Both joins take the texts as they are, so these are shuffled only once.
     starts = order.alias("own").join(texts.alias("next"), F.col("next_id") == F.col("next.doc_id"))

@@ -42,6 +42,13 @@ def test_edits_against_plain_python(documents, odd_documents, no_documents):
     assert edit_likeness(no_documents).count() == 0
 
 
+def test_repeated_ids_count_once(spark):
+    once = [(1, "One, two, three."), (2, "Four, five."), (3, "One, two, three."), (4, None)]
+    again = [*once, once[0], (2, "Six, seven, eight, nine."), (2, "Zero, five."), (4, "")]
+    first, second = (sorted(edit_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()) for rows in (once, again))
+    assert first == second
+
+
 def test_likeness_of_texts_with_very_many_phrases(spark):
     texts = spark.range(1).select(*(
         F.expr(f"array_join(transform(sequence({first}, {first} + 79999), x -> concat('w', x)), ', ')").alias(name)
