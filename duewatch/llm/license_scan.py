@@ -33,7 +33,7 @@ COPYRIGHT = (
     r"|(?i:\ball\s+rights\s+reserved\b)"
 )
 # The number of a list's item or heading.
-LIST_NUMBER = r"(?<![\p{L}\p{N}.])\d{1,2}[.)](?=\s+[\p{L}\"“'])"
+LIST_NUMBER = r"\d(?<![\p{L}\p{N}.]\d)\d?[.)](?=\s+[\p{L}\"“'])"
 # Spellings that mean the same, each with the one that stands for it.
 SPELLINGS = [
     ("licence", "license"),
@@ -49,7 +49,11 @@ SPELLINGS = [
 
 def canonical(text: Column) -> Column:
     """The text without what may differ between copies of a licence."""
-    words = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT, " "), LIST_NUMBER, " "))
+    # Most lines have none of these words, and looking for them takes less time.
+    lower = F.lower(text)
+    states = lower.contains("copyright") | lower.contains("rights") | lower.contains("(c)") | lower.contains("©")
+    words = F.when(states, F.regexp_replace(text, COPYRIGHT, " ")).otherwise(text)
+    words = F.lower(F.regexp_replace(words, LIST_NUMBER, " "))
     words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS:
         words = F.replace(words, F.lit(other), F.lit(usual))
