@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm import byte_bpe, fingerprints, html_content, language_id, license_scan, near_dedup, packing, substring_dedup, token_counts, vector_search
+from duewatch.llm import byte_bpe, exact_dedup, fingerprints, html_content, language_id, license_scan, near_dedup, packing, substring_dedup, token_counts, vector_search
 from duewatch.llm.texts import read_corpus, tokenizer_file
 
 
@@ -64,3 +64,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in every document."""
     return license_scan.scan(read_corpus(spark, folder, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts and the one kept of each."""
+    return exact_dedup.exact_duplicates(read_corpus(spark, folder, "documents"))
