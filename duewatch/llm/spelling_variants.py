@@ -35,9 +35,10 @@ LETTERS = bytes(i if 97 <= i <= 122 or i >= 0xC0 else i + 32 if 65 <= i <= 90 el
 # group has all others.
 LETTER_GROUPS = ["e", "n", "t", "a", "i", "o", "h", "r", "s", "u", "l", "c", "d"]
 # Groups whose counts choose the part of the trie, and words for each part.
-PART_LEVELS, PART_WORDS = 6, 100_000
-# Words, places and pairs worked on at once; bounds a task's memory.
-BLOCK = 1 << 18
+PART_LEVELS, PART_WORDS = 6, 200_000
+# Words searched for at once, and places in the trie and pairs that they may have
+# at a time; bounds a task's memory.
+SEARCHED, BLOCK = 1 << 14, 1 << 16
 # Words up to this length are compared as rows of a matrix.
 ROW_LETTERS = 64
 
@@ -156,17 +157,22 @@ class VectorTrie:
         if level == len(self.levels):
             yield from self._leaves(words, node, spent)
             return
+        words, node, spent = self._children(vectors, words, level, node, spent)
+        if len(words):
+            yield from self.search(vectors, words, level + 1, node, spent)
+
+    def _children(self, vectors: np.ndarray, words: np.ndarray, level: int, node: np.ndarray, spent: np.ndarray):
+        """Where each word can go from its node: on by its own count, one more or one less."""
         own = vectors[words, level]
         more, less = np.flatnonzero(spent == 0), np.flatnonzero((spent == 1) & (own > 0))
         from_ = np.concatenate([np.arange(len(words)), more, less])
-        step = np.repeat([0, 1, -1], [len(words), len(more), len(less)])
+        step = np.repeat(np.array([0, 1, -1], np.int8), [len(words), len(more), len(less)])
         wanted = node[from_] * self.width + own[from_] + step
         keys = self.levels[level]
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         there = np.flatnonzero(keys[at] == wanted)
         from_ = from_[there]
-        if len(there):
-            yield from self.search(vectors, words[from_], level + 1, at[there], spent[from_] + (step[there] != 0))
+        return words[from_], at[there], spent[from_] + (step[there] != 0)
 
     def _leaves(self, words: np.ndarray, leaf: np.ndarray, spent: np.ndarray):
         size = self.end[leaf] - self.first[leaf]
@@ -181,26 +187,33 @@ def near_pairs(words: list[str], stored: np.ndarray):
     """Pairs (places) of any word and a stored one that one edit parts, each pair once.
 
     All stored words are in the trie, and all words are searched for."""
-    own = Words(words)
-    vectors, bits, rows = own.vectors(), own.pair_bits(), own.rows()
     inside = np.flatnonzero(stored)
-    trie = VectorTrie(vectors[inside])
-    for a, b, spent in trie.search(vectors, np.arange(len(words))):
-        b = inside[b]
-        # Words with equal vectors lie in the same part and find each other.
-        maybe = ((spent > 0) | (a < b) & stored[a]) & (np.bitwise_count(bits[a] ^ bits[b]) <= 4)
-        a, b = a[maybe], b[maybe]
-        one, other = rows[a], rows[b]
-        same = own.size[a] == own.size[b]
-        near = same & ((one != other).sum(axis=1) == 1)
-        longer = np.flatnonzero(~same)  # the found word has one letter more
-        first = (one[longer] != other[longer]).argmax(axis=1)
-        shifted = one[longer, :-1] != other[longer, 1:]
-        last = np.where(shifted.any(axis=1), shifted.shape[1] - 1 - shifted[:, ::-1].argmax(axis=1), -1)
-        near[longer] = last < first
-        for i in np.flatnonzero(np.maximum(own.size[a], own.size[b]) > ROW_LETTERS):
-            near[i] = one_edit(own.text[a[i]], own.text[b[i]])
-        yield a[near], b[near]
+    found = Words([words[i] for i in inside])
+    trie, found_bits, found_rows = VectorTrie(found.vectors()), found.pair_bits(), found.rows()
+    for start in range(0, len(words), SEARCHED):
+        own = Words(words[start : start + SEARCHED])
+        bits, rows = own.pair_bits(), own.rows()
+        for a, b, spent in trie.search(own.vectors(), np.arange(len(own.size))):
+            # Words with equal vectors lie in the same part and find each other.
+            once = (spent > 0) | (a + start < inside[b]) & stored[a + start]
+            maybe = once & (np.bitwise_count(bits[a] ^ found_bits[b]) <= 4)
+            a, b = a[maybe], b[maybe]
+            near = parted_by_one_edit(rows[a], found_rows[b], own.size[a] == found.size[b])
+            for i in np.flatnonzero(np.maximum(own.size[a], found.size[b]) > ROW_LETTERS):
+                near[i] = one_edit(own.text[a[i]], found.text[b[i]])
+            yield a[near] + start, inside[b[near]]
+
+
+def parted_by_one_edit(one: np.ndarray, other: np.ndarray, same_length: np.ndarray) -> np.ndarray:
+    """Which rows of letters have one letter replaced or, in ``other``, one more."""
+    differ = one != other
+    near = same_length & (differ.sum(axis=1) == 1)
+    longer = np.flatnonzero(~same_length)
+    first = differ[longer].argmax(axis=1)
+    shifted = one[longer, :-1] != other[longer, 1:]
+    last = np.where(shifted.any(axis=1), shifted.shape[1] - 1 - shifted[:, ::-1].argmax(axis=1), -1)
+    near[longer] = last < first
+    return near
 
 
 def near_words(counts: DataFrame) -> DataFrame:
