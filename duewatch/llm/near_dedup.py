@@ -7,17 +7,15 @@ registers of similar sets tend to be equal.
 
 1. Documents with equal sets fall into one class; its smallest id stands for it
    from then on, so thousands of copies cost no more than one.
-2. Registers are banded by threes. Documents of a bucket are compared with the
-   bucket's smallest id only, which links a large group of near copies without
-   listing its pairs.
-3. Components of these links are found. Where a bucket still holds several
-   components with few pairs between them, these pairs are compared, too.
-4. Documents of buckets with many such pairs, as around a passage that many have
-   in common, are dealt anew by their rarest shingles, of which similar sets
-   share at least one. They are compared with some others drawn from each new
-   bucket until few pairs between components are left, and then with all those.
-   So no link that could join two components is left out, and pairs within a
-   component or around a common passage are not listed.
+2. Registers are banded by threes, and documents with an equal band meet in a
+   bucket. Each is compared only with the bucket's most central one, which meets
+   most others over all its bands: the original, where copies were edited one by
+   one. So a large group is linked without listing its pairs.
+3. Where a bucket still holds several components, its documents are looked up by
+   their rarest shingles, of which similar sets share at least one. Only pairs
+   between components are compared, and only those whose sizes and shared places
+   allow for the threshold. Documents that merely have a passage or a template in
+   common don't meet here, since its shingles are not among their rarest.
 
 A comparison first estimates the similarity jointly from all registers and both
 set sizes by maximum likelihood, drops the pair only if the threshold is
@@ -31,15 +29,14 @@ repeat an id count as one document; rows without an id are left out.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.llm.shingles import mix, shingles, words
 from duewatch.operators.graph import connected_components
+from duewatch.operators.lookups import bounded_broadcast
 from duewatch.plans.store import shared_work_dir
 
 REGISTERS, BAND = 72, 3
@@ -49,9 +46,9 @@ SIMILARITY_PERCENT = 75
 # Natural logarithm of how much less likely than the best estimate the threshold
 # must be before a pair is dropped without counting.
 IMPOSSIBLE = 14.0
-# Documents of a bucket that all others are compared with in one round, and how
-# many pairs for each document are few enough to compare them all.
-DRAWN, FEW_PAIRS = 8, 4
+# Most ids of documents with a partner that are sent to all tasks, to choose their
+# texts; more are joined by shuffle.
+MOST_BROADCAST = 1_000_000
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(20))
 _FACTORS = mix(_SEEDS) | np.uint64(1)
@@ -153,84 +150,73 @@ def links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int)
     def of(table: DataFrame, name: str, *columns: str) -> DataFrame:
         return table.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    sketched = pairs.join(of(sketches, "a", "n", "sketch"), "a").join(of(sketches, "b", "n", "sketch"), "b")
+    sketched = pairs.join(of(sketches, "b", "n", "sketch"), "b").join(of(sketches, "a", "n", "sketch"), "a")
     near = sketched.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
-    full = near.join(of(sets, "a", "shingles"), "a").join(of(sets, "b", "shingles"), "b")
+    # Many pairs may have one a, so its set is joined last and not sent on.
+    full = near.join(of(sets, "b", "shingles"), "b").join(of(sets, "a", "shingles"), "a")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return full.filter(100 * common >= percent * union).select("a", "b")
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Buckets (bucket, doc_id) that every similar pair of the sets shares.
+def pairs_with_centre(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the most central document of each bucket and all others.
 
-    Two sets of a similarity t have at least one element in common among the
-    (1 - t) n + 1 that are the rarest of each. So documents that merely share a
-    common passage, however many, do not meet.
-    """
-    elements = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
-    known = elements.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    own = F.sort_array(F.collect_list(F.struct("sets", "bucket"))).alias("own")
-    common = elements.join(known, "bucket").groupBy("doc_id", "n").agg(own)
-    # Elements of one set only are the rarest; they can't be shared.
-    left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("own"))
-    shared = common.select("doc_id", left.cast("int").alias("left"), "own").filter("left > 0")
-    return shared.select(F.explode(F.slice("own.bucket", F.lit(1), F.col("left"))).alias("bucket"), "doc_id")
+    ``shared`` has bucket, doc_id and size, the bucket's number of documents."""
+    weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    first = F.min(F.struct((-F.col("weight")).alias("less"), "doc_id")).alias("first")
+    centres = shared.join(weights, "doc_id").groupBy("bucket").agg(first).select("bucket", F.col("first.doc_id").alias("a"))
+    return shared.join(centres, "bucket").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def _open_buckets(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Rows of the buckets that hold several components: bucket, doc_id, its
-    component, the bucket's pairs between components, and whether these are few."""
+def between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """doc_id and component (own) of all documents in buckets with several components."""
     own = F.coalesce("component", "doc_id").alias("own")
     placed = shared.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("bucket", "doc_id", own)
-    parts = placed.groupBy("bucket", "own").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-    mixed = parts.groupBy("bucket").agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("n") * F.col("n")).alias("within"),
-        F.count(F.lit(1)).alias("parts"),
-        F.bit_xor("members").alias("members"),
-    )
-    across = (F.col("n") * F.col("n") - F.col("within")) / 2
-    # Of buckets with the same documents, as those of one passage, one is enough.
-    mixed = mixed.filter("parts > 1").dropDuplicates(["n", "members"]).select(
-        "bucket", (across / F.col("n")).alias("across"), (across <= FEW_PAIRS * F.col("n")).alias("few")
-    )
-    return placed.join(mixed, "bucket")
-
-
-def _pairs_across(open_: DataFrame) -> DataFrame:
-    """All pairs (a, b) of a bucket that are of different components."""
-    one, other = (open_.select("bucket", F.col("doc_id").alias(x), F.col("own").alias(f"own_{x}")) for x in "ab")
-    return one.join(other, "bucket").filter("own_a < own_b").select("a", "b").distinct()
-
-
-def _join_buckets(shared: DataFrame, found: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of all links within buckets (bucket, doc_id), given some of them.
-
-    While the buckets' components still have many pairs between them, their
-    documents are compared with a few drawn by hash from each bucket, which
-    joins a large group in a few rounds. All pairs that are then left are compared.
+    mixed = placed.groupBy("bucket").agg(F.min("own").alias("_low"), F.max("own").alias("_high")).filter("_low < _high")
+    return placed.join(mixed.select("bucket"), "bucket").select("doc_id", "own").distinct()
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set (doc_id, own, shingles) that others have, too.
+
+    Ordered by how many sets have them, two similar sets share one among the first
+    (1 - t) n + 1 of the larger set and the first (1 - 2t / (1 + t)) n + 1 of the
+    smaller one. Returns bucket, doc_id, own, n, place in that order (from 1), and
+    whether the place is within the shorter list.
     """
-    turn, stuck = 0, False
-    while True:
-        components = connected_components(found).checkpoint()
-        open_ = _open_buckets(shared, components).checkpoint()
-        # Each row has its share of the bucket's pairs.
-        members, across = open_.agg(F.count(F.lit(1)), F.sum("across")).first()
-        if not members:
-            return components
-        if across <= FEW_PAIRS * members or stuck:
-            return connected_components(found.union(linked(_pairs_across(open_))))
-        orders = [F.xxhash64(F.lit(turn * DRAWN + i), "doc_id") for i in range(DRAWN)]
-        drawn = open_.groupBy("bucket").agg(
-            *(F.min_by("doc_id", order).alias(f"_doc{i}") for i, order in enumerate(orders)),
-            *(F.min_by("own", order).alias(f"_own{i}") for i, order in enumerate(orders)),
-        )
-        each = (F.struct(F.col(f"_doc{i}").alias("a"), F.col(f"_own{i}").alias("own_a")) for i in range(DRAWN))
-        drawn = drawn.select("bucket", F.explode(F.array_distinct(F.array(*each))).alias("_drawn"))
-        pairs = open_.join(drawn.select("bucket", "_drawn.*"), "bucket").filter("own != own_a").select("a", F.col("doc_id").alias("b")).distinct()
-        new = linked(pairs).checkpoint()
-        found, turn, stuck = found.union(new).checkpoint(), turn + 1, new.isEmpty()
+    elements = sets.select("doc_id", "own", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    known = elements.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    one_set = Window.partitionBy("doc_id")
+    # Shingles of one set only are the rarest; they can't be shared.
+    rank = F.row_number().over(one_set.orderBy("sets", "bucket")) + F.col("n") - F.count(F.lit(1)).over(one_set)
+    placed = elements.join(known, "bucket").select("bucket", "doc_id", "own", "n", rank.alias("place"))
+    longer, shorter = (F.expr(f"place <= n - {least} + 1") for least in (at_least(percent, 100, "n"), at_least(2 * percent, 100 + percent, "n")))
+    return placed.filter(longer).withColumn("short", shorter)
+
+
+def at_least(part: int, whole: int, number: str) -> str:
+    """SQL for ``number * part / whole``, rounded up."""
+    return f"(({number}) * {part} + {whole - 1}) div {whole}"
+
+
+def pairs_across(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of different components that share a rare shingle
+    and may be similar by their sizes and its places.
+
+    One of each pair is outside the bucket's largest component, so the documents of
+    that one are not paired with each other."""
+    parts = rare.groupBy("bucket", "own").agg(F.count(F.lit(1)).alias("rows"))
+    largest = F.max(F.struct("rows", "own")).alias("largest")
+    mixed = parts.groupBy("bucket").agg(largest, F.count(F.lit(1)).alias("parts")).filter("parts > 1")
+    rows = rare.join(mixed.select("bucket", F.col("largest.own").alias("main")), "bucket")
+    outside = rows.filter("own != main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "own", "n", "place", "short")))
+    all_ = rows.select("bucket", "main", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "own", "n", "place", "short")))
+    may_be = F.expr(f"""
+        own_a != own_b and (own_b = main or doc_id_a < doc_id_b)
+        and if(n_a > n_b or n_a = n_b and doc_id_a > doc_id_b, short_b, short_a)
+        and 1 + least(n_a - place_a, n_b - place_b) >= {at_least(percent, 100 + percent, "n_a + n_b")}""")
+    return outside.join(all_, (outside["bucket"] == all_["bucket"]) & may_be).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -242,19 +228,18 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     firsts = sketched.filter("n > 0").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     buckets = firsts.select("doc_id", F.explode("keys").alias("bucket"))
-    heads = buckets.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
-    shared = buckets.join(heads.select("bucket", "head"), "bucket").checkpoint()
-    candidates = shared.select("doc_id").distinct()
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = buckets.join(sizes, "bucket").checkpoint()
+    candidates = shared.select("doc_id").distinct().checkpoint()
     sketches = firsts.join(candidates, "doc_id", "left_semi").select("doc_id", "n", "sketch")
-    sets = shingle_sets(documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")).checkpoint()
-
-    to_head = shared.filter("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    found = links(to_head, sketches, sets, percent).checkpoint()
-    open_ = _open_buckets(shared, connected_components(found)).checkpoint()
-    more = links(_pairs_across(open_.filter("few")), sketches, sets, percent)
-    apart = open_.filter("not few").select("doc_id").distinct()
-    rare = rare_shingles(sets.join(apart, "doc_id", "left_semi"), percent).checkpoint()
-    components = _join_buckets(rare, found.union(more).checkpoint(), lambda pairs: links(pairs, sketches, sets, percent))
+    texts = documents.select("doc_id", "text").join(bounded_broadcast(candidates, MOST_BROADCAST), "doc_id", "left_semi")
+    sets = shingle_sets(texts).checkpoint()
+
+    found = links(pairs_with_centre(shared), sketches, sets, percent).checkpoint()
+    apart = between_components(shared, connected_components(found))
+    rare = rare_shingles(sets.join(apart, "doc_id"), percent).checkpoint()
+    more = links(pairs_across(rare, percent), sketches, sets, percent)
+    components = connected_components(found.union(more))
 
     # Every document has the component of its class.
     classes = classes.join(components.withColumnRenamed("vertex", "first"), "first", "left")

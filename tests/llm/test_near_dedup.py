@@ -3,8 +3,11 @@ import re
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from duewatch.llm.near_dedup import near_duplicates, possible, registers, without_near_duplicates
+from duewatch.llm.near_dedup import (
+    near_duplicates, pairs_across, possible, rare_shingles, registers, shingle_sets, without_near_duplicates,
+)
 from duewatch.llm.shingles import mix, shingles, words
 
 
@@ -48,6 +51,32 @@ def test_chains_of_changed_copies(spark):
     check(spark.createDataFrame(rows, "doc_id long, text string"))
 
 
+def test_one_template_with_own_parts(spark):
+    """Invented forms: most of each is the same, but no two are similar enough. They
+    must not be compared with each other, except with their centres."""
+    draw = random.Random(4)
+    template = " ".join(f"line{i}" for i in range(80))
+    rows = [(i, template + " " + " ".join(f"own{draw.randrange(10**6)}" for _ in range(18))) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = shingle_sets(table).withColumn("own", F.col("doc_id"))
+    assert pairs_across(rare_shingles(sets, 75), 75).count() < 300
+    check(table)
+
+
+def test_copies_edited_one_by_one(spark):
+    """Invented copies that are similar to their original, which has the largest id,
+    but mostly not to each other."""
+    draw = random.Random(6)
+    text = [f"w{i}" for i in range(200)]
+    rows = [(500, " ".join(text))]
+    for i in range(150):
+        copy = list(text)
+        for at in draw.sample(range(0, 200, 10), 4):
+            copy[at] = f"edit{i}"
+        rows.append((i, " ".join(copy)))
+    check(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_empty_table(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
