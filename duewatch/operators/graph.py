@@ -5,7 +5,7 @@ shorten every chain by a constant factor a round: the rounds grow with the
 logarithm of the longest chain, and there is no limit on them. A step is one
 minimum per vertex and one join with it, so a vertex with very many neighbours
 is combined before the shuffle and split by adaptive execution in the join.
-Each round is checkpointed to the shared checkpoint folder, which bounds the
+Each round is written as a table to the shared checkpoint folder, which bounds the
 work that a lost executor has to repeat.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.plans.store import shared_work_dir
+from duewatch.plans.store import shared_work_dir, written
 
 
 def connected_components(links: DataFrame, on_round=None) -> DataFrame:
@@ -25,15 +25,14 @@ def connected_components(links: DataFrame, on_round=None) -> DataFrame:
     ``vertex`` and ``component``, the smallest vertex reachable. ``on_round`` is
     called once a round.
     """
-    shared_work_dir(links.sparkSession)  # makes sure a checkpoint folder is set
     one, other = (F.col(f"`{c}`") for c in links.columns)
     # Links point from the larger to the smaller vertex.
     links = links.select(F.greatest(one, other).alias("v"), F.least(one, other).alias("m"), (one != other).alias("_apart"))
-    links = links.filter("_apart").select("v", "m").distinct().checkpoint()
+    links = written(links.filter("_apart").select("v", "m").distinct())
     before = None
     while before != (now := _digest(links)):
         before = now
-        links = _small_star(_large_star(links)).checkpoint()
+        links = written(_small_star(_large_star(links)))
         if on_round:
             on_round()
     roots = links.select(F.col("m").alias("vertex"), F.col("m").alias("component")).distinct()

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,16 @@ def shared_work_dir(spark: SparkSession) -> str:
     return str(spark.sparkContext.getCheckpointDir() or path).rstrip("/")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once as a table in the shared folder and read back.
+
+    Like a checkpoint this ends the lineage. Spark also knows the table's size
+    then, so it can broadcast a small one and read few files with few tasks."""
+    path = f"{shared_work_dir(df.sparkSession)}/duewatch/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Brings the rows of each partition value together before a write;
     adaptive execution sizes the files and splits large values over many."""
