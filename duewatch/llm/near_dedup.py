@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from duewatch.llm.shingles import mix, shingles, words
 from duewatch.operators.graph import connected_components
 from duewatch.operators.lookups import bounded_broadcast
-from duewatch.plans.store import shared_work_dir
+from duewatch.plans.store import written
 
 REGISTERS, BAND = 72, 3
 # Ratio between neighbouring levels, rate of the exponential hashes, last level.
@@ -159,22 +159,31 @@ def links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int)
     return full.filter(100 * common >= percent * union).select("a", "b")
 
 
-def pairs_with_centre(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the most central document of each bucket and all others.
+def sharing_buckets(documents: DataFrame) -> DataFrame:
+    """Of the sketched documents those that share a band with another one: doc_id,
+    n, sketch, its shared buckets and weight, how many documents these have."""
+    buckets = documents.select("doc_id", F.explode("keys").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    # A document has as many buckets as bands.
+    own = buckets.join(sizes, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("weight"))
+    return own.join(documents.select("doc_id", "n", "sketch"), "doc_id")
+
 
-    ``shared`` has bucket, doc_id and size, the bucket's number of documents."""
-    weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+def pairs_with_centre(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the most central document of each bucket and all others."""
+    rows = members.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     first = F.min(F.struct((-F.col("weight")).alias("less"), "doc_id")).alias("first")
-    centres = shared.join(weights, "doc_id").groupBy("bucket").agg(first).select("bucket", F.col("first.doc_id").alias("a"))
-    return shared.join(centres, "bucket").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+    centres = rows.groupBy("bucket").agg(first).select("bucket", F.col("first.doc_id").alias("a"))
+    return rows.join(centres, "bucket").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
+def between_components(members: DataFrame, components: DataFrame) -> DataFrame:
     """doc_id and component (own) of all documents in buckets with several components."""
     own = F.coalesce("component", "doc_id").alias("own")
-    placed = shared.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("bucket", "doc_id", own)
-    mixed = placed.groupBy("bucket").agg(F.min("own").alias("_low"), F.max("own").alias("_high")).filter("_low < _high")
-    return placed.join(mixed.select("bucket"), "bucket").select("doc_id", "own").distinct()
+    placed = members.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("doc_id", own, "buckets")
+    rows = placed.select("doc_id", "own", F.explode("buckets").alias("bucket"))
+    mixed = rows.groupBy("bucket").agg(F.min("own").alias("_low"), F.max("own").alias("_high")).filter("_low < _high")
+    return rows.join(mixed.select("bucket"), "bucket").select("doc_id", "own").distinct()
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -222,28 +231,23 @@ def pairs_across(rare: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest id
     reachable over links, itself included) and kept (whether that is its own)."""
-    shared_work_dir(documents.sparkSession)  # makes sure a checkpoint folder is set
-    sketched = sketch_documents(documents).checkpoint()
-    classes = sketched.filter("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("first"))
-    firsts = sketched.filter("n > 0").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-
-    buckets = firsts.select("doc_id", F.explode("keys").alias("bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = buckets.join(sizes, "bucket").checkpoint()
-    candidates = shared.select("doc_id").distinct().checkpoint()
-    sketches = firsts.join(candidates, "doc_id", "left_semi").select("doc_id", "n", "sketch")
-    texts = documents.select("doc_id", "text").join(bounded_broadcast(candidates, MOST_BROADCAST), "doc_id", "left_semi")
-    sets = shingle_sets(texts).checkpoint()
-
-    found = links(pairs_with_centre(shared), sketches, sets, percent).checkpoint()
-    apart = between_components(shared, connected_components(found))
-    rare = rare_shingles(sets.join(apart, "doc_id"), percent).checkpoint()
-    more = links(pairs_across(rare, percent), sketches, sets, percent)
+    sketched = written(sketch_documents(documents))
+    # Equal sets have equal sketches.
+    same = sketched.filter("n > 0").groupBy("n", "one", "two")
+    classes = same.agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
+    members = written(sharing_buckets(written(classes)))
+    texts = documents.select("doc_id", "text").join(bounded_broadcast(members.select("doc_id"), MOST_BROADCAST), "doc_id", "left_semi")
+    sets = written(shingle_sets(texts))
+
+    found = written(links(pairs_with_centre(members), members, sets, percent))
+    apart = between_components(members, connected_components(found))
+    rare = written(rare_shingles(sets.join(apart, "doc_id"), percent))
+    more = links(pairs_across(rare, percent), members, sets, percent)
     components = connected_components(found.union(more))
 
     # Every document has the component of its class.
-    classes = classes.join(components.withColumnRenamed("vertex", "first"), "first", "left")
-    classes = classes.select("n", "one", "two", F.coalesce("component", "first").alias("component_id"))
+    classes = same.agg(F.min("doc_id").alias("vertex")).join(components, "vertex", "left")
+    classes = classes.select("n", "one", "two", F.coalesce("component", "vertex").alias("component_id"))
     labelled = sketched.select("doc_id", "n", "one", "two").join(classes, ["n", "one", "two"], "left")
     result = labelled.groupBy("doc_id").agg(F.max("n").alias("n_shingles"), F.min(F.coalesce("component_id", "doc_id")).alias("component_id"))
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
