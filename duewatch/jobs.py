@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
-from duewatch.operators import analytics, fraud_review, graph, lookups, quality, report
+from duewatch.operators import analytics, arrears, fraud_review, graph, lookups, outlook, quality, report, scoring
 from duewatch.plans import batch
 from duewatch.plans.pipeline import EarlyDefaultRun
-from duewatch.plans.store import store_for
+from duewatch.plans.store import store_for, written
 from duewatch.sources import read_inputs, read_table
 from duewatch.streaming import incremental
 from duewatch.streaming import queries as streaming
@@ -26,6 +26,10 @@ from duewatch.streaming import queries as streaming
 DEFAULT = RunConfig()
 REPLAY_AS_OF = dt.date(2024, 7, 1)
 REFRESH_MONTH = (2024, 6)
+LAST_CLOSE_AS_OF = dt.date(2024, 12, 1)
+# New loans are those opened from the first day on; the first payment windows of
+# loans due before the second had ended by then.
+NEW_LOANS_FROM, LEARN_DUE_BEFORE = dt.date(2024, 7, 1), dt.date(2024, 6, 1)
 MERGE_CLOSE_DATES = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
 
 
@@ -458,3 +462,59 @@ def possible_fraud_borrowers(spark: SparkSession, folder: str) -> DataFrame:
     run = _lazy(spark, folder)
     last_close = run.stage("unified_snapshots").agg(F.max("close_date")).first()[0]
     return fraud_review.possible_fraud_borrowers(run.stage("early_default_report"), run.stage("portfolio"), last_close)
+
+
+# -- monthly close, arrears and outlook ------------------------------------------------------
+def monthly_close_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes all tables and returns the loans whose flags changed since last month."""
+    return batch.monthly_close(spark, folder, LAST_CLOSE_AS_OF)[1]
+
+
+def new_loan_default_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each new loan misses its first payment."""
+    run = _lazy(spark, folder)
+    days = arrears.observed_days(run.inputs.history, run.cfg)
+    originations = read_table(spark, folder, "loan_originations")
+    facts = scoring.loan_facts(run.stage("first_payment_default"), run.stage("portfolio"), originations, days, NEW_LOANS_FROM)
+    return scoring.new_loan_default_scores(written(facts), LEARN_DUE_BEFORE, NEW_LOANS_FROM)
+
+
+def arrears_on_application(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each applicant's other loans were when they applied for a new one."""
+    run = _lazy(spark, folder)
+    applications = arrears.applications(run.stage("portfolio"), read_table(spark, folder, "loan_originations"))
+    return arrears.arrears_before(applications, arrears.observed_days(run.inputs.history, run.cfg))
+
+
+def stacked_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Borrowers who opened several loans within 30 days."""
+    run = _lazy(spark, folder)
+    return outlook.stacked_loans(run.stage("portfolio"), run.stage("first_payment_default"))
+
+
+def arrears_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell of lateness of each loan."""
+    return arrears.arrears_episodes(arrears.observed_days(read_table(spark, folder, "delinquency_history"), DEFAULT))
+
+
+def time_to_first_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loans not yet 90 days late, by days since the first due date."""
+    run = _lazy(spark, folder)
+    return arrears.time_to_first_default(run.stage("first_payment_default"), arrears.observed_days(run.inputs.history, run.cfg))
+
+
+def branch_default_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Branches whose first payment defaults run too high, and since when."""
+    return outlook.branch_default_alerts(_lazy(spark, folder).stage("first_payment_default"), read_table(spark, folder, "loan_originations"))
+
+
+def bucket_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected loans in each days-past-due bucket over the next twelve months."""
+    return outlook.bucket_forecast(_lazy(spark, folder).stage("portfolio"), dpd_bucket_roll_rates(spark, folder))
+
+
+def borrower_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Borrowers that any two closing dates share, from one stored summary per date."""
+    run = _lazy(spark, folder)
+    store = store_for(spark, folder, "summaries")
+    return outlook.borrower_retention(store.write("borrowers_by_close", outlook.borrower_summaries(run.stage("portfolio")), run.fingerprint))

@@ -69,3 +69,24 @@ def duplicate_keys(report: DataFrame, keys: list[str] | tuple[str, ...] = ("loan
         .filter(F.col("row_count") > 1)
         .orderBy(F.col("row_count").desc(), *[F.col(k).asc_nulls_last() for k in keys])
     )
+
+
+FLAGS = ("fpd", "spd", "never_pay", "risk_class")
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Loans and borrowers whose flags differ between two versions of the report.
+
+    ``change`` is new, gone or changed; columns ending in _before hold the earlier
+    values. Rows without a borrower are matched with each other."""
+    def version(report: DataFrame, name: str) -> DataFrame:
+        return report.select("loan_id", "borrower_id", F.struct(*FLAGS).alias("flags")).alias(name)
+
+    old, new = version(before, "old"), version(after, "new")
+    same = F.col("old.loan_id").eqNullSafe(F.col("new.loan_id")) & F.col("old.borrower_id").eqNullSafe(F.col("new.borrower_id"))
+    both = old.join(new, same, "full").filter(~F.col("old.flags").eqNullSafe(F.col("new.flags")))
+    change = F.when(F.col("old.flags").isNull(), "new").when(F.col("new.flags").isNull(), "gone").otherwise("changed")
+    values = (F.col(f"{side}.flags.{flag}").alias(f"{flag}{end}") for flag in FLAGS for side, end in (("old", "_before"), ("new", "")))
+    # A loan without a borrower has no value on either side, so both give its key.
+    key = (F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in ("loan_id", "borrower_id"))
+    return both.select(*key, change.alias("change"), *values)

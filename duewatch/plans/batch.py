@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duewatch.config import RunConfig
 from duewatch.operators import lookups, quality, report
 from duewatch.plans.pipeline import PARTITIONS, EarlyDefaultRun
-from duewatch.plans.store import StageStore, store_for
+from duewatch.plans.store import StageStore, store_for, written
 from duewatch.sources import read_inputs
 
 
@@ -68,6 +68,16 @@ def replay_batch(spark: SparkSession, folder: str, as_of: dt.date, cfg: RunConfi
     return run_batch(spark, folder, cfg, namespace=f"replay-{as_of.isoformat()}")
 
 
+def monthly_close(spark: SparkSession, folder: str, last_as_of: dt.date, cfg: RunConfig | None = None) -> tuple[BatchResult, DataFrame]:
+    """The whole run, and the loans whose flags changed since the report of
+    ``last_as_of``. That report is built anew from the inputs as of then, apart
+    from the published tables, so a second run finds the same changes."""
+    before = replay_batch(spark, folder, last_as_of, cfg)
+    result = run_batch(spark, folder, cfg)
+    # Written, so that it outlasts the tables that it compares.
+    return result, written(report.report_changes(before.report, result.report))
+
+
 def refresh_report_month(run: EarlyDefaultRun, year: int, month: int) -> DataFrame:
     """Recomputes one report month of the published report and replaces only
     that month's partition, also by an empty one; other months stay as they
