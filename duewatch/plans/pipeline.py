@@ -51,8 +51,9 @@ PARTITIONS: dict[str, tuple[str, ...]] = {
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    """Changes with any change of the library's code."""
-    files = sorted(Path(__file__).parents[1].rglob("*.py"))
+    """Changes with any change of the library's code, except that for text corpora."""
+    root = Path(__file__).parents[1]
+    files = sorted(f for f in root.rglob("*.py") if f.relative_to(root).parts[0] != "llm")
     return stable_hash("".join(stable_hash(f.read_text()) for f in files))
 
 
