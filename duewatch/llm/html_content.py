@@ -4,20 +4,26 @@ A page passes once through the standard library's event parser. Its text falls
 into blocks, the lines that a browser would break it into. Each block has a
 ratio of text to tags; the ratios are smoothed with a Gaussian along the page,
 so that a short paragraph between long ones counts as part of them, and split
-into two clusters by a threshold. The dense blocks vote, by their length, for
-the element that holds them; the page's text is every block of that element,
-short ones included.
-
-Parts that are never main text are left out by what they are: scripts, styles,
-forms, menus, footers, sidebars, and elements whose class, id or role names
-them as adverts, notices, comments and the like. A name such as no-sidebar or
-with-comments says nothing about the part itself; and a part that has the
-page's article, or nearly all its text, is shown whatever its name.
+into two clusters by a threshold. The dense blocks choose the element that
+holds the article, and the clusters also decide about the parts in it.
+
+What is left out:
+
+* scripts, styles, buttons, menus, footers and sidebars, by their elements;
+* parts whose class, id or role says just that they are adverts, notices, comments
+  and the like. A longer name that only has such a word, as in related-work or
+  share-price, counts only where the part is thin in text, too;
+* forms, and lists or parts of little but links.
+
+A form or a named part around the page's article is a wrapper and stays, and a
+name such as no-sidebar or with-comments says nothing about the part itself.
+All else in the article stays, however short. Time is linear in the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,101 +31,129 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Elements without readable text of their own.
-SILENT = {"script", "style", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "audio", "video", "head"}
+SILENT = {
+    "script", "style", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "audio", "video", "title", "button", "select",
+    "textarea", "datalist",
+}
 # Elements that hold something other than main text.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+ASIDE = {"nav", "footer", "aside", "dialog", "menu"}
 # Elements without content and end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Elements that may hold the main text as a whole.
-HOLDERS = {"article", "main", "section", "div", "td", "body", "html"}
+# Elements that may hold the main text as a whole, and other parts of a page.
+HOLDERS = {"article", "main", "section", "div", "td"}
+PARTS = HOLDERS | {"ul", "ol", "dl", "table"}
 # Elements inside a line of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
     "tt", "u", "var", "wbr",
 }
-# Words in a class, id or role that name a part as other than main text.
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr"
-    r"|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|promotion|related|replies"
-    r"|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe|toolbar|widget|complementary|contentinfo)"
-    r"(?:$|[\s_-])",
-    re.IGNORECASE,
+# Elements whose end tag may be missing before these; a paragraph ends before any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+# Words for what readers or advertisers add, for other parts beside an article, and
+# words that say nothing about a part.
+ADDED = set("ad ads advert adverts advertisement advertising comment comments disqus replies sponsored sponsor".split())
+BESIDE = set(
+    "banner breadcrumb breadcrumbs consent cookie cookies footer gdpr login masthead menu modal nav navbar navigation newsletter notice"
+    " notices pagination popup promo promos promotion related search share sharing sidebar signup skip social subscribe toolbar widget"
+    " complementary contentinfo".split()
+)
+PLAIN = set(
+    "area articles bar block body bottom box buttons card container content form group icons inner item items left link links list main"
+    " outer page panel posts right row section site slot stories thread to top unit wrap wrapper".split()
 )
 # Names that say what a page or part has or lacks, not what it is.
-HAVING = re.compile(r"(?:^|[_-])(?:no|not|has|have|with|without)[_-]", re.IGNORECASE)
+HAVING = {"no", "not", "has", "have", "with", "without"}
 # How far a block's ratio spreads to its neighbours.
 SMOOTHING = 2.0
+# Below this factor between the clusters, a page has only one kind of text.
+CONTRAST = 4.0
+
+# What an element's tag and names say about it.
+TEXT, HIDDEN, FORM, NAMED, HINTED = range(5)
+
+
+def named(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """What the class, id and role of an element say about it."""
+    found = TEXT
+    for name, value in attrs:
+        # The id of a heading or paragraph is a place to link to.
+        if not value or name not in ("class", "id", "role") or name == "id" and tag[0] in "hp":
+            continue
+        for part in value.lower().split():
+            words = {word for word in re.split(r"[\W_\d]+", part) if word}
+            if HAVING & words or not words & (ADDED | BESIDE):
+                continue
+            if words <= ADDED | PLAIN:
+                return HIDDEN
+            # Ids of whole sections are often made from their headings.
+            sure = words <= ADDED | BESIDE | PLAIN and (name != "id" or len(words) > 1 or tag != "section")
+            found = NAMED if sure or found == NAMED else HINTED
+    return found
 
 
-class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text with their tags and holding elements."""
+class PageParts(HTMLParser):
+    """Collects a page's blocks of text and the elements that hold them."""
 
-    def __init__(self, shown: frozenset[int] = frozenset()) -> None:
-        """``shown`` are places of start tags whose names don't hide them."""
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.shown, self.started = shown, 0
-        self.named = 0  # place of the outermost part that is hidden by its name alone
-        self.left_out: dict[int, list[int]] = {}  # its letters, and its letters in articles
-        self.open: list[tuple[str, int]] = []  # tag, and the hidden depth before it
-        self.hidden = 0
-        self.parents, self.kinds, self.holder = [-1], ["html"], 0
-        self.holders: list[int] = []  # those left when their tags close
+        self.open: list[tuple[str, bool]] = []  # tag, and whether its text is unreadable
+        self.counts: Counter[str] = Counter()  # open elements by tag
+        self.silent = 0
+        self.parents, self.kinds, self.says, self.at = [0], ["html"], [TEXT], 0
+        self.titles: list[int] = []  # elements with a heading of the first level
         self.parts: list[str] = []
-        self.tags = 0
-        self.blocks: list[tuple[str, int, int]] = []  # text, tags, holder
+        self.tags = self.linked = 0
+        self.link = self.skipped = False  # inside a link, and one that is left out
+        self.blocks: list[tuple[str, int, int, int]] = []  # text, tags, letters in links, element
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, self.tags, self.holder))
+            self.blocks.append((text, self.tags, self.linked, self.at))
             self.tags = 0
-        self.parts = []
+        self.parts, self.linked, self.link, self.skipped = [], 0, False, False
+
+    def leave(self) -> str:
+        tag, silent = self.open.pop()
+        self.counts[tag] -= 1
+        if silent:
+            self.silent -= 1
+        else:
+            self.at = self.parents[self.at]
+        return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if tag not in INLINE:
+        breaks = tag not in INLINE and tag not in SILENT
+        if breaks and not self.silent:
             self.end_block()
-        if tag in VOID:
+            while self.open and (tag in ENDED_BY.get(self.open[-1][0], ()) or self.open[-1][0] == "p"):
+                self.leave()
+        if tag in VOID or tag in ("html", "head", "body"):
             return
-        if tag == "body" and self.open and self.open[-1][0] == "head":
-            self.handle_endtag("head")
-        self.started += 1
-        named = self.started not in self.shown and any(
-            NAMED.search(part) and not HAVING.search(part)
-            for name, value in attrs if value and name in ("class", "id", "role") for part in value.split()
-        )
-        aside = tag in ASIDE or tag == "header" and not self.within("article")
-        hides = tag in SILENT or aside or named and not self.hidden and tag not in ("body", "html", "article", "main")
-        if hides or tag in HOLDERS or self.hidden:
-            self.open.append((tag, self.hidden))
-            self.hidden += hides
-            if hides and self.hidden == 1 and tag not in SILENT and not aside:
-                self.named = self.started
-                self.left_out[self.started] = [0, 0]
-        if tag in HOLDERS:
-            self.holders.append(self.holder)
-            self.parents.append(self.holder)
+        if self.silent or tag in SILENT:
+            self.silent += 1
+            self.open.append((tag, True))
+            self.counts[tag] += 1
+            return
+        if tag in INLINE:
+            if tag == "a":
+                self.link, self.skipped = True, named(tag, attrs) in (HIDDEN, NAMED)
+            return
+        says = TEXT if tag in ("article", "main") else named(tag, attrs)
+        if tag in ASIDE or tag == "header" and not self.counts["article"] and not self.counts["main"]:
+            says = HIDDEN
+        elif tag == "form" and says != HIDDEN:
+            says = FORM
+        if says != TEXT or tag in PARTS:
+            self.open.append((tag, False))
+            self.counts[tag] += 1
+            self.parents.append(self.at)
             self.kinds.append(tag)
-            self.holder = len(self.parents) - 1
-
-    def within(self, *kinds: str) -> bool:
-        return any(tag in kinds for tag, _ in self.open)
-
-    def wrongly_hidden(self) -> set[int]:
-        """Parts hidden by name that have the page's article or nearly all its text."""
-        seen = sum(len("".join(text.split())) for text, _, _ in self.blocks)
-        total = seen + sum(size for size, _ in self.left_out.values())
-        articles = any(self.kinds[holder] in ("article", "main") for holder in self.holding())
-        return {at for at, (size, own) in self.left_out.items() if size and (not articles and own > total / 2 or size >= 0.9 * total)}
-
-    def holding(self) -> set[int]:
-        """All elements with text that is shown."""
-        found: set[int] = set()
-        for _, _, holder in self.blocks:
-            while holder >= 0 and holder not in found:
-                found.add(holder)
-                holder = self.parents[holder]
-        return found
+            self.says.append(says)
+            self.at = len(self.parents) - 1
+        if tag == "h1":
+            self.titles.append(self.at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -128,75 +162,107 @@ class PageBlocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag not in INLINE:
+        if tag == "a":
+            self.link = self.skipped = False
+        if not self.silent and tag not in INLINE and tag not in SILENT:
             self.end_block()
-        if not self.within(tag):
-            return  # closes nothing that matters here
-        while self.open:
-            last, self.hidden = self.open.pop()
-            if not self.hidden:
-                self.named = 0
-            if last in HOLDERS:
-                self.holder = self.holders.pop()
-            if last == tag:
-                break
+        if self.counts[tag]:
+            if self.silent and not self.open[-1][1]:
+                self.end_block()
+            while self.leave() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self.parts.append(data)
-        elif self.hidden == 1 and self.named:
-            size = len("".join(data.split()))
-            self.left_out[self.named][0] += size
-            self.left_out[self.named][1] += size * self.within("article", "main")
+        if self.silent or self.skipped:
+            return
+        self.parts.append(data)
+        if self.link:
+            self.linked += len(data.strip())
 
 
-def dense(blocks: list[tuple[str, int, int]]) -> np.ndarray:
+def dense(sizes: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Which blocks lie in regions of much text and few tags."""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in blocks])
+    ratios = np.log1p(sizes / np.maximum(1, tags))
     reach = np.arange(-int(3 * SMOOTHING), int(3 * SMOOTHING) + 1)
     weights = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     # Near the ends of a page only the neighbours that exist count.
     smooth = np.convolve(ratios, weights)[len(reach) // 2 :][: len(ratios)]
     smooth /= np.convolve(np.ones(len(ratios)), weights)[len(reach) // 2 :][: len(ratios)]
     low, high = smooth.min(), smooth.max()
-    while True:  # two clusters; the threshold lies between their means
-        threshold = (low + high) / 2
-        above = smooth >= threshold
-        new = (smooth[~above].mean() if (~above).any() else low, smooth[above].mean())
-        if np.allclose(new, (low, high)):
+    while high - low >= np.log(CONTRAST):  # two clusters; the threshold lies between their means
+        above = smooth >= (low + high) / 2
+        means = smooth[~above].mean(), smooth[above].mean()
+        if np.allclose(means, (low, high)):
             return above
-        low, high = new
+        low, high = means
+    return np.ones(len(ratios), bool)
 
 
 def main_text(html: str) -> str:
     """The article of a page as one line; empty if the page has no text."""
-    shown: frozenset[int] = frozenset()
-    while True:
-        page = PageBlocks(shown)
-        page.feed(html)
-        page.close()
-        page.end_block()
-        if not (more := page.wrongly_hidden()):
-            break
-        shown |= more
+    page = PageParts()
+    page.feed(html)
+    page.close()
+    page.end_block()
     if not page.blocks:
         return ""
-    votes = np.zeros(len(page.parents))
-    for (text, _, holder), counts in zip(page.blocks, dense(page.blocks), strict=True):
-        votes[holder] += len(text) * bool(counts)
-    # An element also gets the votes of those within it; they come later.
-    for holder in range(len(votes) - 1, 0, -1):
-        votes[page.parents[holder]] += votes[holder]
-    articles = [i for i, kind in enumerate(page.kinds) if kind in ("article", "main") and votes[i]]
-    # The smallest element with nearly all votes, among articles if there are any.
-    best = max(articles, key=lambda i: (votes[i], i)) if articles else 0
-    while inner := [i for i in range(best + 1, len(votes)) if page.parents[i] == best and votes[i] >= 0.9 * votes[best] and not articles]:
-        best = inner[0]
-    inside = np.zeros(len(votes), bool)
+    texts, tags, links, places = zip(*page.blocks, strict=True)
+    sizes, tags, links, places = np.array([len(text) for text in texts]), np.array(tags), np.array(links), np.array(places)
+    parents, kinds, says = page.parents, page.kinds, page.says
+    elements = range(1, len(parents))  # each after the one that holds it
+
+    def sums(values: np.ndarray) -> list[float]:
+        """Per element, the sum over the blocks in it at any depth."""
+        totals = np.bincount(places, values, len(parents)).tolist()
+        for part in reversed(elements):
+            totals[parents[part]] += totals[part]
+        return totals
+
+    hidden, article = [False] * len(parents), [False] * len(parents)
+    for part in elements:
+        hidden[part] = hidden[parents[part]] or says[part] == HIDDEN
+        article[part] = article[parents[part]] or kinds[part] in ("article", "main")
+    rich = dense(sizes, tags)
+    left = sizes * ~np.array(hidden)[places]
+    size, full, linked = sums(left), sums(left * rich), sums(np.minimum(links, left))
+    own = sums(left * np.array(article)[places])
+    for part in elements:
+        thin = full[part] < size[part] / 2 or linked[part] > size[part] / 2
+        share = own[part] / own[0] if own[0] else size[part] / max(1, size[0])
+        hidden[part] = (
+            hidden[part]
+            or hidden[parents[part]]
+            or says[part] == FORM and share < 0.5
+            or says[part] == NAMED and share < 0.9
+            or says[part] == HINTED and share < 0.9 and thin
+            # A menu without a name.
+            or kinds[part] in PARTS and share < 0.5 and full[part] < size[part] / 2 and linked[part] > 0.8 * size[part]
+        )
+    shown = ~np.array(hidden)[places]
+    votes = sums(sizes * shown * rich)
+    if not votes[0]:
+        votes = sums(sizes * shown)
+    # The innermost article with most votes, or else the innermost element with nearly
+    # all. If the page has one title, it must be in it.
+    titles = [part for part in page.titles if not hidden[part]]
+    around = set(elements)
+    if len(titles) == 1:
+        around = {part := titles[0]}
+        while part := parents[part]:
+            around.add(part)
+    fits = [part for part in elements if not hidden[part] and part in around]
+    best = max((part for part in fits if kinds[part] in ("article", "main") and votes[part] > votes[0] / 2), default=0)
+    if not best:
+        best = max((part for part in fits if kinds[part] in HOLDERS and votes[part] >= 0.9 * votes[0] > 0), default=0)
+        # Dense text right beside it belongs to it.
+        beside = np.bincount(places, sizes * shown * rich, len(parents))
+        while best and beside[parents[best]]:
+            best = parents[best]
+    inside = [not best] * len(parents)
     inside[best] = True
-    for holder in range(best + 1, len(votes)):
-        inside[holder] = inside[page.parents[holder]]
-    return " ".join(text for text, _, holder in page.blocks if inside[holder])
+    for part in elements:
+        inside[part] = inside[part] or inside[parents[part]]
+    return " ".join(text for text, place, seen in zip(texts, places.tolist(), shown.tolist(), strict=True) if seen and inside[place])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -33,3 +33,50 @@ def test_odd_pages(spark):
     texts = ["", "", "", "no tags", "cut off in the mid", found[5][0], "", TEXT]
     assert found == {i: (text, len(text)) for i, text in enumerate(texts)}
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+LONG = "A long paragraph about the work, which goes on for more than a line and says what there is to say about it."
+
+
+def test_names_made_from_headings_hide_nothing():
+    parts = [
+        '<h2 id="search-methods">Search methods</h2>',
+        f'<section id="related-work"><h2>Related work</h2><p>{LONG}</section>',
+        f'<section id="search"><h2>Search</h2><p>{LONG}</section>',
+        '<p class="share-price">The price of a share fell.',
+    ]
+    page = f"<article><h1>Title</h1><p>{LONG}</p>{f'<p>{LONG}</p>'.join(parts)}<p>{LONG}</p></article>"
+    text = main_text(f"<body><nav><a>Home</a></nav>{page}</body>")
+    assert text.count(LONG) == 7
+    assert all(words in text for words in ("Search methods", "Related work", "The price of a share fell."))
+
+
+def test_a_form_around_the_page_is_a_wrapper():
+    wrapped = PAGE.replace("<header>", "<form><header>").replace("</footer>", "</footer></form>")
+    assert main_text(wrapped) == TEXT
+    assert main_text(f"<body><form><h1>Title</h1><p>{LONG}</p></form></body>") == f"Title {LONG}"
+
+
+def test_omitted_tags():
+    assert main_text(f"<!DOCTYPE html><title>Name</title><h1>Title</h1><p>{LONG}") == f"Title {LONG}"
+    assert main_text(f"<html><head><title>Name</title><meta charset=utf-8><p class=ad>Buy!<p>{LONG}<ul><li>One<li>Two</ul>") == f"{LONG} One Two"
+
+
+def test_long_comments_are_left_out():
+    comments = f'<div class="comment-list">{f"<article><p>{LONG}</p></article>" * 9}</div>'
+    assert main_text(f"<body><article><h1>Title</h1><p>{LONG}</p>{comments}</article></body>") == f"Title {LONG}"
+
+
+def test_density_finds_menus_without_names():
+    # Only the clusters tell these links from a list that belongs to the article.
+    menu = "<ul>" + "".join(f'<li><a href="/{i}"><b>Go {i}</b></a></li>' for i in range(12)) + "</ul>"
+    items = "<ul>" + "".join(f"<li>{LONG} {i}</li>" for i in range(3)) + "</ul>"
+    text = main_text(f"<body><article><h1>Title</h1><p>{LONG}</p>{items}{menu}<p>{LONG}</p></article></body>")
+    assert text == f"Title {LONG} {LONG} 0 {LONG} 1 {LONG} 2 {LONG}"
+    page = f"<body><div>{menu}</div><div><div><h1>Title</h1></div><div>{f'<p>{LONG}</p>' * 5}</div></div><div>{menu}</div></body>"
+    assert main_text(page) == " ".join(["Title", *[LONG] * 5])
+
+
+def test_time_is_linear_in_open_elements():
+    page = "<div>word " * 100_000
+    assert main_text(page) == " ".join(["word"] * 100_000)
