@@ -8,8 +8,8 @@ is left of a text is hashed as a whole and joined with the digests of all known
 licences. Each document is looked up as a whole and line by line, so a document
 that is a licence is found as well as a notice inside another text.
 
-Everything is built from Spark's own functions. The known digests are a fixed
-list, so they are broadcast; documents are not shuffled.
+Everything is built from Spark's own functions. The digests that the library knows
+are a fixed list, so they are broadcast; documents are not shuffled.
 """
 
 from __future__ import annotations
@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.license_texts import known_licenses
 
-# What follows a copyright statement, if not the end of its sentence or an empty line.
+# What follows a copyright statement of any length, if not the end of its sentence or an empty line.
 NEXT = (
     r"(?i:all\s+rights\s+reserved|copyright\b|©|\(c\)|permission\s+(?:is|to)\b|redistribution\s+and\s+use|everyone\s+is\s+permitted"
-    r"|(?:licensed|released|distributed|available|published)\s+under|this\s+(?:work|software|project|file|document|text|program|library)\s+is)"
+    r"|this\s+is\s+free\s+and\s+unencumbered|(?:licensed|released|distributed|available|published)\s+under|this\s+(?:work|software|project|file|document|text|program|library)\s+is)"
 )
 # Who holds the copyright, and since when. The word alone opens a statement only
 # at the start of a line and before a name; "(c)" alone only before a year.
 COPYRIGHT = (
     r"(?:(?i:(?:\(c\)\s*|©\s*)?\bcopyright[\s:]*(?:\(c\)|©|(?=[\[<{]?(?:\d{4}|yyyy|year)))|©|\(c\)(?=\s*\d{4}))"
     r"|(?m:^)[^\p{L}\p{N}\n]*Copyright\s+(?!(?i:licen[cs]e|notice|holder|owner|law|act\b))(?=[\[<{\p{Lu}]))"
-    r"(?:[\s\S]{0,300}?(?:(?<!\b\p{L})\.(?=\s+[^\p{Ll}\s]|\s*\z)|(?=\n[^\p{L}\p{N}\n]*\n)|(?=\b" + NEXT + r")|\z)|[^\n]*)"
+    r"[\s\S]*?(?:(?<!\b\p{L})\.(?=\s+[^\p{Ll}\s]|\s*\z)|(?=\n[^\p{L}\p{N}\n]*\n)|(?=\b" + NEXT + r")|\z)"
     r"|(?i:\ball\s+rights\s+reserved\b)"
 )
 # The number of a list's item or heading.
@@ -45,6 +45,8 @@ SPELLINGS = [
     ("copyright owner", "copyright holder"),
     ("https", "http"),
 ]
+# Up to this many digests are sent to every executor, about 10 MB.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def canonical(text: Column) -> Column:
@@ -71,12 +73,19 @@ def scan(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     One row per find: doc_id, license_id, line (from 1; 0 if the document as a
     whole is the licence) and digest. Documents without a licence, null and empty
     texts have no rows; repeated documents have theirs repeated. A document of
-    one line is looked up as a whole only.
+    one line is looked up as a whole only. A table of more than
+    ``BROADCAST_MAX_ROWS`` licences is not broadcast but joined by a shuffle.
     """
-    if licenses is None:
+    bounded = licenses is None
+    if bounded:
         licenses = documents.sparkSession.createDataFrame(known_licenses(), "license_id string, text string")
     lines = F.split("text", "\n")
     units = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
     parts = documents.select("doc_id", F.posexplode(units).alias("line", "_part"))
     digests = parts.select("doc_id", "line", F.sha2(canonical(F.col("_part")), 256).alias("digest"))
-    return digests.join(F.broadcast(license_digests(licenses)), "digest").select("doc_id", "license_id", "line", "digest")
+    known = license_digests(licenses)
+    if bounded or known.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        known = F.broadcast(known)
+    else:  # lines without words are the most frequent ones and no licence
+        digests = digests.where(F.col("digest") != F.sha2(F.lit("").cast("binary"), 256))
+    return digests.join(known, "digest").select("doc_id", "license_id", "line", "digest")

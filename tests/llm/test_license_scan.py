@@ -1,3 +1,4 @@
+from duewatch.llm import license_scan
 from duewatch.llm.license_scan import scan
 from duewatch.llm.license_texts import BSD_2, BSD_3, BSD_WARRANTY, MIT, UNLICENSE, long_texts
 
@@ -51,3 +52,22 @@ def test_only_the_copyright_statement_is_left_out(spark):
 def test_own_licenses(spark, odd_documents):
     own = spark.createDataFrame([("house", "A B, c: D!")], "license_id string, text string")
     assert [(r.doc_id, r.license_id) for r in scan(odd_documents, own).collect()] == [(7, "house")]
+
+
+def test_copyright_statements_of_any_length(spark):
+    # Invented holders above public licence texts.
+    texts = []
+    for size in (2, 20, 200, 20_000):
+        names = [f"Holder Number{i}" for i in range(size)]
+        texts += [f"Copyright (c) 2020 {', '.join(names)}\n\n{MIT}", f"Copyright (c) 2020 {', '.join(names)} {MIT}"]
+        texts.append("\n".join(f"Copyright (c) 2020 {name}" for name in names) + f"\n{UNLICENSE}")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license_id) for r in scan(table).collect() if r.line == 0}
+    assert found == {(i, "Unlicense" if i % 3 == 2 else "MIT") for i in range(len(texts))}
+
+
+def test_many_own_licenses_are_not_broadcast(spark, odd_documents, monkeypatch):
+    own = spark.createDataFrame([("house", "A B, c: D!"), ("other", "x y z"), ("empty", "...")], "license_id string, text string")
+    few = scan(odd_documents, own).where("license_id != 'empty'").collect()
+    monkeypatch.setattr(license_scan, "BROADCAST_MAX_ROWS", 1)
+    assert sorted(scan(odd_documents, own).collect()) == sorted(few) != []
