@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
-from duewatch.operators import analytics, arrears, fraud_review, graph, lookups, outlook, quality, report, scoring
+from duewatch.operators import analytics, arrears, backtest, fraud_review, graph, lookups, outlook, quality, report, scoring
 from duewatch.plans import batch
 from duewatch.plans.pipeline import EarlyDefaultRun
 from duewatch.plans.store import store_for, written
@@ -26,6 +26,7 @@ from duewatch.streaming import queries as streaming
 DEFAULT = RunConfig()
 REPLAY_AS_OF = dt.date(2024, 7, 1)
 REFRESH_MONTH = (2024, 6)
+BACKTEST_DATES = [dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1)]
 LAST_CLOSE_AS_OF = dt.date(2024, 12, 1)
 # New loans are those opened from the first day on; the first payment windows of
 # loans due before the second had ended by then.
@@ -518,3 +519,21 @@ def borrower_retention(spark: SparkSession, folder: str) -> DataFrame:
     run = _lazy(spark, folder)
     store = store_for(spark, folder, "summaries")
     return outlook.borrower_retention(store.write("borrowers_by_close", outlook.borrower_summaries(run.stage("portfolio")), run.fingerprint))
+
+
+def early_signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the signals reported on past run dates foretold that a loan fell 90 days late."""
+    inputs = read_inputs(spark, folder)
+    signals = None
+    for day in BACKTEST_DATES:
+        report = EarlyDefaultRun(inputs, DEFAULT.replay(day)).stage("early_default_report")
+        # Each replay is a large plan; written, it runs on its own.
+        found = written(backtest.reported_signals(report, day))
+        signals = found if signals is None else signals.unionByName(found)
+    return backtest.early_signal_backtest(signals, backtest.outcomes(inputs.history, BACKTEST_DATES, DEFAULT), BACKTEST_DATES)
+
+
+def snapshot_history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans whose snapshots and history disagree on a closing date."""
+    run = _lazy(spark, folder)
+    return quality.snapshot_history_reconciliation(run.stage("portfolio"), run.inputs.history, run.stage("closes_broadcast"), run.cfg)

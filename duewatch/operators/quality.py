@@ -283,3 +283,28 @@ def co_borrowed_loans(portfolio: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("borrower_count"), F.max("product").alias("product"))
         .filter(F.col("borrower_count") > 1)
     )
+
+
+def snapshot_history_reconciliation(portfolio: DataFrame, history: DataFrame, closes: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Loans on which snapshots and history disagree on a closing date.
+
+    Both sides are stacked and grouped once, so each is reduced before the only
+    shuffle. Loans from before the cohort may lack snapshots, those rows are no issue."""
+    key = ["close_date", "loan_id", "borrower_id"]
+    snapshots = portfolio.select(*key, F.col("dpd").alias("snapshot_dpd"), F.lit(True).alias("in_snapshots"))
+    closing_days = history.join(closes, F.col("observed_on") == F.col("close_date"), "left_semi")
+    observed = history_borrower(closing_days, cfg).select(
+        F.col("observed_on").alias("close_date"), "loan_id", F.col("hb").alias("borrower_id"), F.col("dpd").alias("history_dpd"),
+        F.lit(True).alias("in_history"), (F.col("opened_on") >= F.lit(cfg.opened_from)).alias("in_cohort"),
+    )
+    both = snapshots.unionByName(observed, allowMissingColumns=True).filter("loan_id is not null and borrower_id is not null")
+    loans = both.groupBy(*key).agg(
+        F.max("snapshot_dpd").cast("int").alias("snapshot_dpd"), F.max("history_dpd").cast("int").alias("history_dpd"),
+        *(F.coalesce(F.bool_or(name), F.lit(False)).alias(name) for name in ("in_snapshots", "in_history", "in_cohort")),
+    )
+    issue = (
+        F.when(~F.col("in_history"), "no_history")
+        .when(~F.col("in_snapshots"), F.when(F.col("in_cohort"), "no_snapshot"))
+        .when(~F.col("snapshot_dpd").eqNullSafe(F.col("history_dpd")), "dpd_differs")
+    )
+    return loans.select(*key, issue.alias("issue"), "snapshot_dpd", "history_dpd").filter("issue is not null")

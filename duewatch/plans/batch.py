@@ -1,9 +1,10 @@
 """Batch runs over stage tables: full run, resume after a stop, replay of a
-past run date, refresh of one report month and merge of new close dates."""
+past run date, refresh of one report month, merge of new close dates and of late history."""
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,3 +121,24 @@ def merge_close_dates(run: EarlyDefaultRun, first_day: dt.date, last_day: dt.dat
     # At most one date for each day of the window.
     present = run.store.read("portfolio").filter(window).select("close_date").distinct().collect()
     return run.store.replace_partitions("portfolio", scoped.stage("portfolio"), PARTITIONS["portfolio"], [tuple(row) for row in present])
+
+
+def backfill_history(run: EarlyDefaultRun, late: DataFrame, first_day: dt.date, last_day: dt.date) -> tuple[EarlyDefaultRun, DataFrame]:
+    """Takes in history of the days in ``[first_day, last_day]`` that arrived late,
+    in place of what the run's history has for these days, and brings every
+    published table up to date. Returns the new run and the loans whose flags changed.
+
+    Nearly every open loan is observed each month, and its dates and flags may
+    depend on any day, so all stages are built anew. The same rows may arrive
+    again: they replace the days and change nothing.
+    """
+    if run.store is None:
+        raise ValueError("updating published tables needs a stage store")
+    # Written, since the new run replaces the table.
+    before = written(run.stage("early_default_report").select("loan_id", "borrower_id", *report.FLAGS))
+    day = F.col("observed_on")
+    others = run.inputs.history.filter((day < F.lit(first_day)) | (day > F.lit(last_day)) | day.isNull())
+    history = others.unionByName(late.filter(day.between(F.lit(first_day), F.lit(last_day))))
+    # A stopped backfill can't be resumed from the input files alone, which lack the late rows.
+    fresh = EarlyDefaultRun(run.inputs.with_history(history), run.cfg, run.store, version=uuid.uuid4().hex)
+    return fresh, written(report.report_changes(before, fresh.run()))

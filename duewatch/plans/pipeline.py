@@ -61,7 +61,9 @@ class EarlyDefaultRun:
     """Every stage of one run over a set of inputs."""
 
     def __init__(self, inputs: Inputs, cfg: RunConfig | None = None, store: StageStore | None = None,
-                 resume: bool = False):
+                 resume: bool = False, version: str = ""):
+        """``version`` tells inputs apart that come from the same files."""
+        self.version = version
         self.cfg = cfg or RunConfig()
         self.inputs = inputs.history_before(self.cfg.history_until)
         self.store = store
@@ -89,7 +91,7 @@ class EarlyDefaultRun:
                 files = self.inputs.history.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
                 row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
                 listing = f"{row[0]}:{row[1]}"
-            self._fingerprint = stable_hash("|".join([self.inputs.source, listing, code_version(), self.cfg.fingerprint()]), 24)
+            self._fingerprint = stable_hash("|".join([self.inputs.source, listing, code_version(), self.cfg.fingerprint(), self.version]), 24)
         return self._fingerprint
 
     def dependencies(self, name: str) -> tuple[str, ...]:
