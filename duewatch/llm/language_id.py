@@ -32,6 +32,8 @@ ORDER = 4
 # Labelled documents per language that a model is fitted on, one in five of them
 # to calibrate it.
 SAMPLE_DOCUMENTS = 2_500
+# More labels than this are no languages.
+MAX_LANGUAGES = 1000
 NO_LANGUAGE = "und"
 _SPACE = 32
 
@@ -196,9 +198,12 @@ def confidence(entropies: np.ndarray, sharpness: float) -> np.ndarray:
 
 def fit(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fits a model to (doc_id, text, lang), using about ``documents`` whole texts
-    a language, chosen by a hash of their id. Rows with a null are left out."""
+    a language, chosen by a hash of their id. Rows with a null are left out. More than
+    ``MAX_LANGUAGES`` different labels are an error."""
     labelled = labelled.select("doc_id", "text", "lang").dropna()
-    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values, so it can't name languages")
     if not sizes:
         return LanguageModel([])
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
@@ -260,7 +265,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def recognised(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents, with all their columns, whose text is in one of the
     model's languages. Null texts, texts without letters and texts unlike every
-    language are left out."""
+    language are left out. A model without languages knows nothing to tell texts
+    by, so it leaves out none."""
+    if not model.languages:
+        return documents
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from duewatch.llm import language_id
@@ -37,4 +38,11 @@ def test_held_out_accuracy(documents, odd_documents, no_documents):
 def test_nothing_to_learn_from(odd_documents, no_documents):
     model = language_id.fit(no_documents)
     assert {r.lang_pred for r in language_id.identify(odd_documents, model).collect()} == {"und"}
-    assert language_id.recognised(odd_documents, model).count() == 0
+    # Without a language to tell texts by, none is left out.
+    assert language_id.recognised(odd_documents, model).count() == odd_documents.count()
+
+
+def test_too_many_labels_are_no_languages(documents, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="more than 2"):
+        language_id.fit(documents)
