@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
 from duewatch.operators.defaults import KEY, history_borrower
+from duewatch.operators.lookups import task_count
 
 
 def observed_days(history: DataFrame, cfg: RunConfig) -> DataFrame:
     """loan_id, borrower_id, day and dpd of every day on which a loan was observed."""
     rows = history_borrower(history.filter("dpd is not null"), cfg).filter("hb is not null")
     rows = rows.select("loan_id", F.col("hb").alias("borrower_id"), F.col("observed_on").alias("day"), "dpd")
-    return rows.repartition(*KEY).groupBy(*KEY, "day").agg(F.max("dpd").alias("dpd"))
+    return rows.repartition(task_count(history), *KEY).groupBy(*KEY, "day").agg(F.max("dpd").alias("dpd"))
 
 
 def arrears_episodes(days: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from duewatch.config import RunConfig
 from duewatch.functions import normalised_text
 
+# History rows that one task sorts and groups in memory.
+TASK_ROWS = 500_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
@@ -26,6 +29,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def task_count(table: DataFrame) -> int:
+    """Parts for a shuffle of the rows of ``table``, of about ``TASK_ROWS`` each.
+
+    Spark sizes parts by their compressed bytes, of which short rows have so few that
+    one task gets many millions. The count is cheap for a table read from files: it
+    takes their footers only.
+    """
+    return max(1, -(-table.count() // TASK_ROWS))
+
+
 def closing_dates(calendar: DataFrame, cfg: RunConfig) -> DataFrame:
     """Process dates flagged as closings, from the calendar start up to (not
     including) the run date. A date listed under both closing flags stays
