@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from duewatch.config import RunConfig
 from duewatch.operators.defaults import KEY, history_borrower
 from duewatch.operators.lookups import task_count
+from duewatch.plans.store import written
 
 
 def observed_days(history: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -48,12 +49,14 @@ def arrears_before(applications: DataFrame, days: DataFrame) -> DataFrame:
     gone through once in the order of days. So a borrower with very many loans has
     at most one row per loan and application day, and those are combined before
     the shuffle by borrower."""
+    days = written(days)  # read twice below, and counted
     asked = applications.select("borrower_id", "applied_on").distinct()
     # Days between the first and last application: the calendar bounds them.
     asked = asked.groupBy("borrower_id").agg(F.collect_set("applied_on").alias("_asked"))
     loans = days.select(*KEY).distinct().join(asked, "borrower_id")
     questions = loans.select(*KEY, F.explode("_asked").alias("day"), F.lit(None).cast("int").alias("dpd"), F.lit(True).alias("_asks"))
-    both = days.withColumn("_asks", F.lit(False)).unionByName(questions)
+    both = days.withColumn("_asks", F.lit(False)).unionByName(written(questions))
+    both = both.repartition(task_count(both), *KEY)
     # On the day itself the question comes first.
     so_far = Window.partitionBy(*KEY).orderBy("day", F.col("_asks").desc()).rowsBetween(Window.unboundedPreceding, 0)
     last = both.withColumn("dpd", F.last("dpd", ignorenulls=True).over(so_far)).filter("_asks and dpd is not null")
