@@ -33,7 +33,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.plans.pipeline import code_version
@@ -98,10 +98,11 @@ class BucketedView:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BUCKET, bucket_of(F.col("loan_id"), self.buckets))
         rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.landing}/batch={batch_id}")
-        # At most ``buckets`` small integers come back to the driver.
-        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
         if batch_id == 0:
             touched = list(range(self.buckets))
+        else:
+            # At most ``buckets`` small integers come back to the driver.
+            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
         if touched:
             self.recompute(touched, first=batch_id == 0)
 
@@ -110,14 +111,15 @@ class BucketedView:
         out = self.compute(self.landed(touched).drop(BUCKET), touched)
         if BUCKET not in out.columns:
             out = out.withColumn(BUCKET, bucket_of(F.col("loan_id"), self.buckets))
-        out = out.checkpoint()
+        seen = Observation()
         (
-            out.write.mode("overwrite")
+            out.observe(seen, F.collect_set(BUCKET).alias("buckets"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.result_path)
         )
-        filled = {r[0] for r in out.select(BUCKET).distinct().collect()}
+        filled = set(seen.get["buckets"])
         for bucket in touched:
             if bucket not in filled and (not first or not filled):
                 out.limit(0).drop(BUCKET).write.mode("overwrite").parquet(f"{self.result_path}/{BUCKET}={bucket}")

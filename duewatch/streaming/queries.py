@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.config import RunConfig
 from duewatch.functions import normalised_text, parse_long
 from duewatch.operators import never_pay
+from duewatch.operators.lookups import task_count
 from duewatch.plans.pipeline import EarlyDefaultRun
 from duewatch.sources import RUN_TABLES, Inputs, read_inputs
 from duewatch.streaming.incremental import BUCKET, BucketedView, bucket_of, new_view
@@ -81,8 +82,16 @@ def daily_late_loans_view(spark: SparkSession, source: str | None = None, bucket
 
 
 def history_dedup_view(spark: SparkSession, source: str | None = None, buckets: int | None = None) -> BucketedView:
-    """Each distinct history row once (NULLs compare equal), partitioned by bucket."""
-    return new_view(
-        spark, "history-dedup", lambda _: lambda history, touched: history.select(HISTORY_COLUMNS).distinct(), source, buckets,
-        lambda rows: rows.select(HISTORY_COLUMNS),
-    )
+    """Each distinct history row once (NULLs compare equal), partitioned by bucket.
+
+    Rows are shuffled once, by bucket and part of it, so that a task writes few files."""
+    def for_buckets(n: int):
+        def compute(history: DataFrame, touched: list[int]) -> DataFrame:
+            tasks = 2 * task_count(history)  # these rows have all columns
+            part = F.pmod(F.hash("loan_id"), F.lit(-(-4 * tasks // len(touched))))
+            rows = history.select(*HISTORY_COLUMNS, bucket_of(F.col("loan_id"), n).alias(BUCKET), part.alias("_part"))
+            return rows.repartition(tasks, BUCKET, "_part").distinct().drop("_part")
+
+        return compute
+
+    return new_view(spark, "history-dedup", for_buckets, source, buckets, lambda rows: rows.select(HISTORY_COLUMNS))

@@ -1,12 +1,14 @@
 """Tasks take a bounded number of history rows, however long the history is."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from duewatch.config import RunConfig
 from duewatch.operators import arrears, lookups
 from duewatch.sources import INPUT_SCHEMAS
+from duewatch.streaming import incremental, queries
 
 
 @pytest.fixture
@@ -23,3 +25,12 @@ def test_days_are_dealt_by_rows(spark, folder, monkeypatch):
     monkeypatch.setattr(lookups, "TASK_ROWS", 50)
     days = arrears.observed_days(spark.read.parquet(f"{folder}/delinquency_history.parquet"), RunConfig())
     assert days.rdd.getNumPartitions() == 16 and days.count() == 400
+
+
+def test_streams_keep_no_second_copy(spark, folder):
+    spark.range(1).checkpoint()  # makes the folder
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(kept))
+    view = queries.history_dedup_view(spark)
+    assert incremental.run_to_end(incremental.history_stream(spark, folder), view).count() == 400
+    assert not [name for name in set(os.listdir(kept)) - before if name.startswith("rdd-")]
