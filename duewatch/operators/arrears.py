@@ -20,7 +20,9 @@ def observed_days(history: DataFrame, cfg: RunConfig) -> DataFrame:
     """loan_id, borrower_id, day and dpd of every day on which a loan was observed."""
     rows = history_borrower(history.filter("dpd is not null"), cfg).filter("hb is not null")
     rows = rows.select("loan_id", F.col("hb").alias("borrower_id"), F.col("observed_on").alias("day"), "dpd")
-    return rows.repartition(task_count(history), *KEY).groupBy(*KEY, "day").agg(F.max("dpd").alias("dpd"))
+    # A join would shuffle the days again if they had fewer parts than the session's own shuffles.
+    parts = max(task_count(history), int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(parts, *KEY).groupBy(*KEY, "day").agg(F.max("dpd").alias("dpd"))
 
 
 def arrears_episodes(days: DataFrame) -> DataFrame:
