@@ -43,6 +43,8 @@ from duewatch.sources import INPUT_SCHEMAS
 BUCKET = "loan_bucket"
 # History rows per bucket that a view begins with, and its fewest buckets.
 BUCKET_ROWS, FEWEST = 5_000_000, 16
+# Most bytes of a history file that one task takes: it sorts their rows by bucket.
+SPLIT_BYTES = "16m"
 
 
 def bucket_of(loan_id: Column, buckets: int) -> Column:
@@ -55,9 +57,12 @@ def history_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
     The table may be a single Parquet file or a folder that new files land
     in; the one-name glob lets the file source accept either. A batch takes all
-    new files, or ``files_per_batch`` of them.
+    new files, or ``files_per_batch`` of them. It is read in a session of its own,
+    as the size of the parts that tasks take is a setting of the session.
     """
-    reader = spark.readStream.schema(INPUT_SCHEMAS["delinquency_history"])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
+    reader = session.readStream.schema(INPUT_SCHEMAS["delinquency_history"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{folder.rstrip('/')}/{{delinquency_history.parquet}}")

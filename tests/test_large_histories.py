@@ -34,3 +34,8 @@ def test_streams_keep_no_second_copy(spark, folder):
     view = queries.history_dedup_view(spark)
     assert incremental.run_to_end(incremental.history_stream(spark, folder), view).count() == 400
     assert not [name for name in set(os.listdir(kept)) - before if name.startswith("rdd-")]
+
+
+def test_streams_take_small_parts(spark, folder):
+    stream = incremental.history_stream(spark, folder)
+    assert stream.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == incremental.SPLIT_BYTES
