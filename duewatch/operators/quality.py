@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from duewatch.config import RunConfig
 from duewatch.functions import clean_long, parse_long, yyyymmdd_to_date
 from duewatch.operators.defaults import history_borrower
+from duewatch.operators.lookups import task_count
 
 
 def _count_if(cond: Column) -> Column:
@@ -223,7 +224,7 @@ def history_gaps(history: DataFrame, cfg: RunConfig) -> DataFrame:
     """Loans whose daily history misses days inside its observed span."""
     h = history_borrower(history, cfg).filter(F.col("hb").isNotNull())
     # Dealt out by loan and borrower once, for both the distinct days and their count.
-    days = h.select("loan_id", "hb", "observed_on").repartition("loan_id", "hb").distinct()
+    days = h.select("loan_id", "hb", "observed_on").repartition(task_count(history), "loan_id", "hb").distinct()
     per = days.groupBy("loan_id", F.col("hb").alias("borrower_id")).agg(
         F.min("observed_on").alias("first_observed_on"),
         F.max("observed_on").alias("last_observed_on"),

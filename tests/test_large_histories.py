@@ -6,7 +6,7 @@ import os
 import pytest
 
 from duewatch.config import RunConfig
-from duewatch.operators import arrears, lookups
+from duewatch.operators import arrears, lookups, quality
 from duewatch.sources import INPUT_SCHEMAS
 from duewatch.streaming import incremental, queries
 
@@ -27,6 +27,12 @@ def test_days_are_dealt_by_rows(spark, folder, monkeypatch):
     assert days.rdd.getNumPartitions() == 16 and days.count() == 400
 
 
+def test_gaps_are_dealt_by_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(lookups, "TASK_ROWS", 50)
+    gaps = quality.history_gaps(spark.read.parquet(f"{folder}/delinquency_history.parquet"), RunConfig())
+    assert gaps.rdd.getNumPartitions() == 16 and {row.missing_days for row in gaps.collect()} == {1}
+
+
 def test_streams_keep_no_second_copy(spark, folder):
     spark.range(1).checkpoint()  # makes the folder
     kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
