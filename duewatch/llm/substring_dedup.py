@@ -132,11 +132,12 @@ def shared_stretches(one: np.ndarray, other: np.ndarray, offsets: list[int], sho
 def shared_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key several documents have, with ``first``, the first of them.
 
-    Rows are shuffled once. A document has one row for each of many places, so no
-    key can have more than a small part of all rows."""
-    dealt = rows.repartition(key)
-    firsts = dealt.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last")).filter("first < _last")
-    return dealt.join(firsts.drop("_last"), key)
+    Rows are made and shuffled once: a join with the keys' first documents would need
+    fewer columns on one side, and Spark then makes all rows again for it. A document has
+    one row for each of many places, so no key can have more than a small part of all rows."""
+    same = Window.partitionBy(key)
+    dealt = rows.repartition(key).withColumns({"first": F.min("doc_id").over(same), "_last": F.max("doc_id").over(same)})
+    return dealt.filter("first < _last").drop("_last")
 
 
 def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
