@@ -43,8 +43,11 @@ from duewatch.sources import INPUT_SCHEMAS
 BUCKET = "loan_bucket"
 # History rows per bucket that a view begins with, and its fewest buckets.
 BUCKET_ROWS, FEWEST = 5_000_000, 16
-# Most bytes of a history file that one task takes: it sorts their rows by bucket.
+# Most bytes of a history file that one task takes, if its row groups are no larger.
 SPLIT_BYTES = "16m"
+# Buckets that a task writes at once. It would hold and sort all its rows for one bucket
+# after the other, and so does with those of further buckets.
+OPEN_BUCKETS = 200
 
 
 def bucket_of(loan_id: Column, buckets: int) -> Column:
@@ -58,10 +61,11 @@ def history_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     The table may be a single Parquet file or a folder that new files land
     in; the one-name glob lets the file source accept either. A batch takes all
     new files, or ``files_per_batch`` of them. It is read in a session of its own,
-    as the size of the parts that tasks take is a setting of the session.
+    as what tasks take and how they write it are settings of the session.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_BUCKETS))
     reader = session.readStream.schema(INPUT_SCHEMAS["delinquency_history"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -45,3 +45,9 @@ def test_streams_keep_no_second_copy(spark, folder):
 def test_streams_take_small_parts(spark, folder):
     stream = incremental.history_stream(spark, folder)
     assert stream.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == incremental.SPLIT_BYTES
+
+
+def test_streams_sort_no_rows_to_write_them(spark, folder):
+    view = queries.latest_observation_view(spark, RunConfig())
+    stream = incremental.history_stream(spark, folder)
+    assert int(stream.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= view.buckets
