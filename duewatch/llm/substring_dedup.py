@@ -1,17 +1,10 @@
 """Passages that several documents share, by compact windows.
 
-A document is a sequence of five-word shingles. For one hash function, every
-stretch of it has a smallest shingle, and stretches with the same one form a
-compact window: the node of a Cartesian tree over the hashes. Windows shorter
-than the shortest passage wanted are left out, so a document of n words has
-about 2 n / 46 of them for passages of 50 words, however many stretches it has.
-
-A passage in two documents has its smallest shingle in both, and from there it
-goes on for at least half its length to the left or to the right. Each window
-therefore has two signatures: the smallest shingle with the smallest, by another
-hash, of the 22 after it, and with that of the 22 before it. An exact passage
-shares one of these under every hash function, a near copy under most, also if
-words were added or left out.
+A near copy of at least 50 words with a similarity of 0.75 has so few differences that
+22 words in a row are the same. A document is a sequence of twelve-word phrases here.
+Every stretch of 22 words has a phrase with the smallest hash, and stretches with the
+same one form a compact window, whose signature this phrase is. So copies share a
+signature, and a document of n words has about n / 6 of them.
 
 Around shared signatures, every stretch of the wanted length is looked up by the
 hash of all its words, and the first document that has it keeps it. This finds all
@@ -20,9 +13,10 @@ hold, and takes about one short row for each word of shared text.
 
 Shared signatures outside exact passages hint at near copies. There each document
 is compared with the first one of the signature, along the offset at which it
-lines both up and a few words to either side: stretches of equal shingles are
+lines both up and a few words to either side: stretches of equal five-word shingles are
 joined over small differences if the joined passages still have a similarity of
-0.75, and count from 50 words on.
+0.75, and count from 50 words on. Where the first document has no such passage, all
+others before are looked at, and those compared that go on alike beside the phrase.
 
 Null and empty texts repeat nothing; rows without an id take no part.
 """
@@ -34,13 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.llm.shingles import SHINGLE_WORDS, mix, shingles, words
+from duewatch.llm.shingles import SHINGLE_WORDS, shingles, words
 from duewatch.operators.lookups import bounded_broadcast
 from duewatch.plans.store import written
 
 PASSAGE_WORDS = 50
 SIMILARITY = 0.75
-HASHES = 2
+# Words in a row that near copies have in common at least, if passages have 50 or more.
+COMMON_WORDS = 22
+# Of the three-word runs on one side of a phrase, how many near copies differ in at most.
+DIFFERENT = 10
 # How many words added or left out a comparison follows.
 SHIFT = 2
 # Most ids of documents with shared text that are sent to all tasks; more are joined
@@ -49,44 +46,38 @@ MOST_BROADCAST = 1_000_000
 SPANS = "doc_id long, first_doc_id long, start_word int, end_word int, start_byte long, end_byte long"
 
 
-def compact_windows(values: np.ndarray, shortest: int) -> list[int]:
+def common_words(passage_words: int) -> tuple[int, int]:
+    """Words in a row that near copies have in common at least, and those of a phrase in them."""
+    common = max(1, min(COMMON_WORDS, passage_words // 2 - 1))
+    return common, common // 2 + 1
+
+
+def compact_windows(values: np.ndarray, shortest: int) -> np.ndarray:
     """Places of the smallest value of every compact window of ``shortest`` or more."""
-    out, open_ = [], [(0, len(values))] if len(values) >= shortest else []
-    while open_:
-        low, high = open_.pop()
-        at = low + int(values[low:high].argmin())
-        out.append(at)
-        if at - low >= shortest:
-            open_.append((low, at))
-        if high - at - 1 >= shortest:
-            open_.append((at + 1, high))
-    return out
-
-
-def signatures(documents: DataFrame, passage_words: int = PASSAGE_WORDS, hashes: int = HASHES) -> DataFrame:
-    """signature, doc_id and at (the smallest shingle's place) of all windows."""
-    shortest = max(1, passage_words - SHINGLE_WORDS + 1)
-    reach = (shortest - 1) // 2
-    seeds = mix(np.arange(1, 2 * hashes + 1, dtype=np.uint64) << np.uint64(32)).reshape(hashes, 2)
+    count = max(0, len(values) - shortest + 1)
+    places = np.arange(count)
+    at, smallest = places, values[:count]
+    for i in range(1, shortest):
+        smaller = values[i : i + count] < smallest
+        at, smallest = np.where(smaller, places + i, at), np.where(smaller, values[i : i + count], smallest)
+    return at[np.diff(at, prepend=-1) > 0]
+
+
+def signatures(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """signature, doc_id and at (the phrase's first word) of all windows."""
+    common, phrase = common_words(passage_words)
 
     def run(batches):
         for batch in batches:
             for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
                 keys, ids, places = [], [], []
                 for doc_id, (hashed, _, _) in zip(part.column(0).to_pylist(), words(part.column(1)), strict=True):
-                    own = shingles(hashed)
-                    for seed in seeds:
-                        at = np.array(compact_windows(mix(own ^ seed[0]), shortest), np.int64)
-                        if not len(at):
-                            continue
-                        beside = np.lib.stride_tricks.sliding_window_view(mix(own ^ seed[1]), reach + 1)
-                        for back in (0, reach):
-                            there = at[(at >= back) & (at - back < len(beside))]
-                            smallest = beside[there - back].min(axis=1)
-                            keys.append(mix(own[there] * np.uint64(3) + mix(smallest ^ seed[0]) + np.uint64(back)).view(np.int64))
-                            places.append(there)
-                            ids.append(np.full(len(there), doc_id))
-                if keys and doc_id is not None:
+                    own = shingles(hashed, phrase)
+                    at = compact_windows(own, common - phrase + 1)
+                    keys.append(own[at].view(np.int64))
+                    places.append(at)
+                    ids.append(np.full(len(at), doc_id))
+                if keys:
                     columns = [np.concatenate(keys), np.concatenate(ids).astype(np.int64), np.concatenate(places).astype(np.int32)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "doc_id", "at"])
 
@@ -148,7 +139,7 @@ def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
 def stretches(documents: DataFrame, places: DataFrame, passage_words: int) -> DataFrame:
     """All stretches of ``passage_words`` words around the places (doc_id, places):
     a hash of the words, and where the stretch lies in the document."""
-    length = max(1, passage_words - SHINGLE_WORDS + 1)
+    length = passage_words - common_words(passage_words)[1] + 1
 
     def run(batches):
         for batch in batches:
@@ -178,20 +169,17 @@ def exact_passages(documents: DataFrame, places: DataFrame, passage_words: int)
     ).withColumnRenamed("first", "first_doc_id").drop("_run")
 
 
-def outside(signed: DataFrame, passages: DataFrame) -> DataFrame:
-    """The signatures (signature, doc_id, at) that lie in none of the passages."""
+def with_inside(signed: DataFrame, passages: DataFrame, passage_words: int) -> DataFrame:
+    """The signatures with ``inside``: whether they lie in one of the passages."""
+    phrase = common_words(passage_words)[1]
     own = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("_own"))
-    inside = F.exists("_own", lambda passage: (passage["start_word"] <= F.col("at")) & (F.col("at") + SHINGLE_WORDS <= passage["end_word"]))
-    return signed.join(own, "doc_id", "left").filter(~F.coalesce(inside, F.lit(False))).select("signature", "doc_id", "at")
+    inside = F.exists("_own", lambda passage: (passage["start_word"] <= F.col("at")) & (F.col("at") + phrase <= passage["end_word"]))
+    return signed.join(own, "doc_id", "left").withColumn("inside", F.coalesce(inside, F.lit(False))).drop("_own")
 
 
-def near_passages(documents: DataFrame, signed: DataFrame, passage_words: int) -> DataFrame:
-    """Passages that each document has in common with the first one of its signatures."""
+def compared(documents: DataFrame, pairs: DataFrame, passage_words: int) -> DataFrame:
+    """Passages that doc_id has in common with ``first``, near the given ``offsets``."""
     shortest = max(1, passage_words - SHINGLE_WORDS + 1)
-    shared = shared_rows(signed, "signature")
-    first_at = shared.filter("doc_id = first").groupBy("signature").agg(F.min("at").alias("first_at"))
-    both = shared.filter("doc_id != first").join(first_at, "signature")
-    pairs = written(both.groupBy("doc_id", "first").agg(F.collect_set(F.col("first_at") - F.col("at")).alias("offsets")))
 
     def run(batches):
         for batch in batches:
@@ -209,21 +197,70 @@ def near_passages(documents: DataFrame, signed: DataFrame, passage_words: int) -
     ids = pairs.select("doc_id").union(pairs.select(F.col("first").alias("doc_id")))
     texts = written(texts_of(documents, ids))
     # The first document may be that of many pairs, so its text is joined last.
-    compared = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text")), "first")
-    return compared.select("doc_id", "first", "offsets", "text", "first_text").mapInArrow(run, SPANS)
+    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text")), "first")
+    return both.select("doc_id", "first", "offsets", "text", "first_text").mapInArrow(run, SPANS)
+
+
+def surroundings(documents: DataFrame, signed: DataFrame, passage_words: int) -> DataFrame:
+    """The signatures with ``before`` and ``after``: a bit for each three-word run on that
+    side of the phrase, as far as half a passage goes; null where the text ends earlier."""
+    phrase = common_words(passage_words)[1]
+    side = max(3, (passage_words - phrase) // 2)
+    runs = np.arange(side - 2)
+
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(at, 100) for at in range(0, batch.num_rows, 100)):
+                for doc_id, phrases, (hashed, _, _) in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), words(part.column(1)), strict=True):
+                    bits = np.uint64(1) << (shingles(hashed, 3) >> np.uint64(58))
+                    at = np.array([place["at"] for place in phrases], np.int64)
+                    columns = [pa.array([place["signature"] for place in phrases], pa.int64()), pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at.astype(np.int32)), pa.array([place["inside"] for place in phrases], pa.bool_())]
+                    for start in (at - side, at + phrase):
+                        there = np.clip(start[:, None] + runs, 0, len(bits) - 1)
+                        columns.append(pa.array(np.bitwise_or.reduce(bits[there], axis=1).view(np.int64), mask=(start < 0) | (start + side > len(hashed))))
+                    yield pa.RecordBatch.from_arrays(columns, ["signature", "doc_id", "at", "inside", "before", "after"])
+
+    phrases = written(signed.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "at", "inside")).alias("phrases")))
+    found = texts_of(documents, phrases).join(phrases, "doc_id").select("doc_id", "text", "phrases")
+    return found.mapInArrow(run, "signature long, doc_id long, at int, inside boolean, before long, after long")
+
+
+def near_passages(documents: DataFrame, signed: DataFrame, passage_words: int) -> DataFrame:
+    """Passages that each document has in common with earlier ones of its signatures.
+
+    Where the first of them has none, every other one is tried: near copies go on alike
+    for half a passage on one side of the phrase at least, which a few bits tell."""
+    shared = written(shared_rows(signed, "signature"))
+    first_at = shared.filter("doc_id = first").groupBy("signature").agg(F.min("at").alias("first_at"))
+    later = shared.filter("doc_id != first")
+    pairs = later.join(first_at, "signature").groupBy("doc_id", "first").agg(F.collect_set(F.col("first_at") - F.col("at")).alias("offsets"))
+    found = written(compared(documents, written(pairs), passage_words))
+
+    rest = written(with_inside(shared_rows(later.drop("first"), "signature").drop("first"), found, passage_words))
+    open_ = rest.filter("not inside").groupBy("signature").agg(F.max("doc_id").alias("_last"))
+    beside = written(surroundings(documents, rest.join(open_, "signature").filter("doc_id <= _last").drop("_last"), passage_words))
+    own, other = beside.filter("not inside").alias("own"), beside.alias("other")
+
+    def alike(side: str):
+        return F.bit_count(F.col(f"own.{side}").bitwiseXOR(F.col(f"other.{side}"))) <= DIFFERENT
+
+    earlier = (F.col("own.signature") == F.col("other.signature")) & (F.col("other.doc_id") < F.col("own.doc_id"))
+    more = own.join(other, earlier & (alike("before") | alike("after"))).groupBy("own.doc_id", F.col("other.doc_id").alias("first"))
+    more = written(more.agg(F.collect_set(F.col("other.at") - F.col("own.at")).alias("offsets")))
+    return found.union(compared(documents, more, passage_words))
 
 
-def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS, hashes: int = HASHES) -> DataFrame:
+def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages that a document shares with one of a smaller id.
 
     One row per passage and such document: doc_id, first_doc_id, and where the
     passage lies in doc_id, in words and in bytes of UTF-8 (end excluded). Found
     with several first documents, a passage has a row for each.
     """
-    signed = written(shared_rows(signatures(documents, passage_words, hashes), "signature").drop("first"))
+    signed = written(shared_rows(signatures(documents, passage_words), "signature").drop("first"))
     places = written(signed.groupBy("doc_id").agg(F.collect_set("at").alias("places")))
     exact = written(exact_passages(documents, places, passage_words))
-    near = near_passages(documents, outside(signed, exact), passage_words)
+    near = near_passages(documents, with_inside(signed, exact, passage_words).filter("not inside").drop("inside"), passage_words)
     return exact.select(near.columns).union(near).distinct()
 
 

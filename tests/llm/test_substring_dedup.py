@@ -92,6 +92,20 @@ def test_copies_with_a_word_more_or_less_are_found(spark):
     assert len(found) >= 190
 
 
+def test_near_copies_are_found_behind_documents_with_the_same_ends(spark):
+    """The first document has both ends of each passage around other words."""
+    draw = random.Random(19)
+    rows, later = [], []
+    for group in range(0, 300, 3):
+        passage = invented(draw, 60)
+        ends = passage[:27] + invented(draw, 40) + passage[-27:]
+        changed = [*passage[:30], "other", *passage[31:]]
+        rows += [(group + i, " ".join(invented(draw, 40) + part + invented(draw, 40))) for i, part in enumerate((ends, passage, changed))]
+        later.append((group + 2, group + 1, 40, 100))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in found) == later
+
+
 def test_odd_rows(odd_documents, no_documents):
     assert repeated_passages(odd_documents).count() == 0
     kept = without_passages(odd_documents, repeated_passages(odd_documents))
