@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-# Bytes of text hashed at once; bounds a task's memory.
-BLOCK = 1 << 20
+# Most bytes of one text hashed at once, and of several texts together; they bound a
+# task's memory, which takes some fifty bytes for each.
+BLOCK, TOGETHER = 1 << 20, 1 << 17
 _BASE = 0x5851F42D4C957F2D
 _U = np.uint64
 
@@ -59,7 +60,7 @@ def words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK, side="right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + TOGETHER, side="right")) - 1)
         if offsets[stop] - offsets[row] > BLOCK:
             yield _long_words(data[offsets[row] : offsets[stop]])
         else:
