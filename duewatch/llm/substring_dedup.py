@@ -15,8 +15,10 @@ Shared signatures outside exact passages hint at near copies. There each documen
 is compared with the first one of the signature, along the offset at which it
 lines both up and a few words to either side: stretches of equal five-word shingles are
 joined over small differences if the joined passages still have a similarity of
-0.75, and count from 50 words on. Where the first document has no such passage, all
-others before are looked at, and those compared that go on alike beside the phrase.
+0.75, and count from 50 words on. Where the first document has no such passage, the
+document's words around any one place, nearly a passage of them, are looked up by their
+hash, and it is compared with the first documents that have the same. These mostly share
+a whole passage, so no group of documents is compared in pairs.
 
 Null and empty texts repeat nothing; rows without an id take no part.
 """
@@ -28,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.llm.shingles import SHINGLE_WORDS, shingles, words
+from duewatch.llm.shingles import SHINGLE_WORDS, mix, shingles, words
 from duewatch.operators.lookups import bounded_broadcast
 from duewatch.plans.store import written
 
@@ -36,8 +38,6 @@ PASSAGE_WORDS = 50
 SIMILARITY = 0.75
 # Words in a row that near copies have in common at least, if passages have 50 or more.
 COMMON_WORDS = 22
-# Of the three-word runs on one side of a phrase, how many near copies differ in at most.
-DIFFERENT = 10
 # How many words added or left out a comparison follows.
 SHIFT = 2
 # Most ids of documents with shared text that are sent to all tasks; more are joined
@@ -84,6 +84,21 @@ def signatures(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     return documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(run, "signature long, doc_id long, at int")
 
 
+def dense_parts(first: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
+    """The longest parts, from one run's first place to another's end, that runs cover so
+    far that both sides can be alike; runs are in order and may overlap."""
+    first = np.maximum(first, np.maximum.accumulate(np.concatenate([first[:1], end[:-1]])))
+    first, end = first[first < end], end[first < end]
+    covered = np.concatenate([[0], np.cumsum(end - first)])
+    # Of n places on each side, c are common: c / (2 n - c) is the similarity.
+    share = 2 * SIMILARITY / (1 + SIMILARITY)
+    at_first, at_end = covered[:-1] - share * first, covered[1:] - share * end
+    best = np.maximum.accumulate(at_end[::-1])
+    last = len(first) - 1 - np.searchsorted(best, at_first)
+    new = np.diff(last, prepend=-1) > 0
+    return list(zip(first[new].tolist(), end[last[new]].tolist(), strict=True))
+
+
 def shared_stretches(one: np.ndarray, other: np.ndarray, offsets: list[int], shortest: int) -> list[tuple[int, int]]:
     """Stretches of the shingles ``one`` that ``other`` has too, compared at and
     near each offset, as (first, end) places; near copies count as a whole."""
@@ -107,16 +122,24 @@ def shared_stretches(one: np.ndarray, other: np.ndarray, offsets: list[int], sho
     for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(first)], strict=True):
         if a == b or reached[b - 1] - first[a] < shortest:
             continue
-        low, high = int(first[a]), int(reached[b - 1])
-        if b - a > 1 and (end[a:b] - first[a:b]).max() < high - low:
-            there = np.unique(other[(first[a:b] + offset[a:b]).min() : (end[a:b] + offset[a:b]).max()])
+
+        def alike(low, high, a=a, b=b):
+            """Whether all from low to high is a near copy of what lies there in ``other``."""
+            within = np.flatnonzero((first[a:b] < high) & (end[a:b] > low)) + a
+            if (end[within] - first[within]).max() >= high - low:
+                return True
+            there = np.unique(other[max(0, (first[within] + offset[within]).min()) : (end[within] + offset[within]).max()])
             here = np.unique(one[low:high])
             common = len(np.intersect1d(here, there, assume_unique=True))
-            if common < SIMILARITY * (len(here) + len(there) - common):
-                long = np.flatnonzero(end[a:b] - first[a:b] >= shortest) + a
-                found += zip(first[long].tolist(), end[long].tolist(), strict=True)
-                continue
-        found.append((low, high))
+            return common >= SIMILARITY * (len(here) + len(there) - common)
+
+        low, high = int(first[a]), int(reached[b - 1])
+        if alike(low, high):
+            found.append((low, high))
+            continue
+        long = np.flatnonzero(end[a:b] - first[a:b] >= shortest) + a
+        found += zip(first[long].tolist(), end[long].tolist(), strict=True)
+        found += [part for part in dense_parts(first[a:b], end[a:b]) if part[1] - part[0] >= shortest and alike(*part)]
     return sorted(set(found))
 
 
@@ -201,35 +224,48 @@ def compared(documents: DataFrame, pairs: DataFrame, passage_words: int) -> Data
     return both.select("doc_id", "first", "offsets", "text", "first_text").mapInArrow(run, SPANS)
 
 
-def surroundings(documents: DataFrame, signed: DataFrame, passage_words: int) -> DataFrame:
-    """The signatures with ``before`` and ``after``: a bit for each three-word run on that
-    side of the phrase, as far as half a passage goes; null where the text ends earlier."""
+def parted_stretches(documents: DataFrame, places: DataFrame, passage_words: int) -> DataFrame:
+    """The words on both sides of any one place around the given ones (doc_id, places):
+    a hash of them as ``key``, and ``at``, where they begin.
+
+    The place itself may have a word or none, and the two sides any lengths in steps that
+    add up to nearly a passage. So near copies have a key in common, whatever else
+    differs around."""
     phrase = common_words(passage_words)[1]
-    side = max(3, (passage_words - phrase) // 2)
-    runs = np.arange(side - 2)
+    step = max(1, passage_words // 7)
+    both = max(2, passage_words - step - 1)
 
     def run(batches):
         for batch in batches:
             for part in (batch.slice(at, 100) for at in range(0, batch.num_rows, 100)):
-                for doc_id, phrases, (hashed, _, _) in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), words(part.column(1)), strict=True):
-                    bits = np.uint64(1) << (shingles(hashed, 3) >> np.uint64(58))
-                    at = np.array([place["at"] for place in phrases], np.int64)
-                    columns = [pa.array([place["signature"] for place in phrases], pa.int64()), pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at.astype(np.int32)), pa.array([place["inside"] for place in phrases], pa.bool_())]
-                    for start in (at - side, at + phrase):
-                        there = np.clip(start[:, None] + runs, 0, len(bits) - 1)
-                        columns.append(pa.array(np.bitwise_or.reduce(bits[there], axis=1).view(np.int64), mask=(start < 0) | (start + side > len(hashed))))
-                    yield pa.RecordBatch.from_arrays(columns, ["signature", "doc_id", "at", "inside", "before", "after"])
+                for doc_id, places, (hashed, _, _) in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), words(part.column(1)), strict=True):
+                    count = len(hashed) - both + 1
+                    if count <= 0:
+                        continue
+                    at = np.array(places, np.int64)
+                    edges = np.bincount(np.maximum(0, at - passage_words + phrase), minlength=len(hashed) + 1) - np.bincount(np.minimum(len(hashed), at + passage_words), minlength=len(hashed) + 1)
+                    near = np.cumsum(edges)[:-1] > 0
+                    start = np.flatnonzero(near[:count])
+                    keys, starts = [shingles(hashed, both)[start]], [start]
+                    for before in range(step, both, step):
+                        left, right = shingles(hashed, before), shingles(hashed, both - before)
+                        for gap in (0, 1):
+                            start = np.flatnonzero(near[before : before + count - gap])
+                            keys.append(mix(left[start] + mix(right[start + before + gap])))
+                            starts.append(start)
+                    keys, own = np.unique(np.concatenate(keys), return_index=True)
+                    columns = [keys.view(np.int64), np.full(len(keys), doc_id, np.int64), np.concatenate(starts)[own].astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "at"])
 
-    phrases = written(signed.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "at", "inside")).alias("phrases")))
-    found = texts_of(documents, phrases).join(phrases, "doc_id").select("doc_id", "text", "phrases")
-    return found.mapInArrow(run, "signature long, doc_id long, at int, inside boolean, before long, after long")
+    found = texts_of(documents, places).join(places, "doc_id").select("doc_id", "text", "places")
+    return found.mapInArrow(run, "key long, doc_id long, at int")
 
 
 def near_passages(documents: DataFrame, signed: DataFrame, passage_words: int) -> DataFrame:
     """Passages that each document has in common with earlier ones of its signatures.
 
-    Where the first of them has none, every other one is tried: near copies go on alike
-    for half a passage on one side of the phrase at least, which a few bits tell."""
+    Where the first of them has none, each is compared with the first documents that have
+    nearly a passage in common with it, but for one place."""
     shared = written(shared_rows(signed, "signature"))
     first_at = shared.filter("doc_id = first").groupBy("signature").agg(F.min("at").alias("first_at"))
     later = shared.filter("doc_id != first")
@@ -238,16 +274,12 @@ def near_passages(documents: DataFrame, signed: DataFrame, passage_words: int) -
 
     rest = written(with_inside(shared_rows(later.drop("first"), "signature").drop("first"), found, passage_words))
     open_ = rest.filter("not inside").groupBy("signature").agg(F.max("doc_id").alias("_last"))
-    beside = written(surroundings(documents, rest.join(open_, "signature").filter("doc_id <= _last").drop("_last"), passage_words))
-    own, other = beside.filter("not inside").alias("own"), beside.alias("other")
-
-    def alike(side: str):
-        return F.bit_count(F.col(f"own.{side}").bitwiseXOR(F.col(f"other.{side}"))) <= DIFFERENT
-
-    earlier = (F.col("own.signature") == F.col("other.signature")) & (F.col("other.doc_id") < F.col("own.doc_id"))
-    more = own.join(other, earlier & (alike("before") | alike("after"))).groupBy("own.doc_id", F.col("other.doc_id").alias("first"))
-    more = written(more.agg(F.collect_set(F.col("other.at") - F.col("own.at")).alias("offsets")))
-    return found.union(compared(documents, more, passage_words))
+    places = rest.join(open_, "signature").filter("doc_id <= _last").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    same = Window.partitionBy("key")
+    parted = parted_stretches(documents, written(places), passage_words).repartition("key")
+    parted = parted.withColumn("_first", F.min(F.struct("doc_id", "at")).over(same)).filter("_first.doc_id < doc_id")
+    more = parted.groupBy("doc_id", F.col("_first.doc_id").alias("first")).agg(F.collect_set(F.col("_first.at") - F.col("at")).alias("offsets"))
+    return found.union(compared(documents, written(more), passage_words))
 
 
 def repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from duewatch.llm import substring_dedup
 from duewatch.llm.substring_dedup import compact_windows, repeated_passages, without_passages
 
 
@@ -106,6 +107,35 @@ def test_near_copies_are_found_behind_documents_with_the_same_ends(spark):
     assert sorted((r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in found) == later
 
 
+def test_near_copies_are_found_beside_scattered_likeness(spark):
+    """After each near copy the texts go on with few words in common."""
+    draw = random.Random(23)
+    rows, later = [], []
+    for pair in range(0, 200, 2):
+        passage, line = invented(draw, 60), invented(draw, 66)
+        changed = [*passage[:30], "other", *passage[31:]]
+        scattered = [word if i % 11 > 4 else f"w{i}" for i, word in enumerate(line)]
+        rows += [(pair, " ".join(passage + line)), (pair + 1, " ".join(changed + scattered))]
+        later.append(pair + 1)
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted({r.doc_id for r in found if r.start_word == 0 and r.end_word >= 60}) == later
+
+
+def test_a_common_line_does_not_pair_all_documents(spark, monkeypatch):
+    draw = random.Random(29)
+    line, pairs = invented(draw, 40), []
+    compared = substring_dedup.compared
+
+    def counted(documents, found, passage_words):
+        pairs.append(found.count())
+        return compared(documents, found, passage_words)
+
+    monkeypatch.setattr(substring_dedup, "compared", counted)
+    rows = [(i, " ".join(invented(draw, 30) + line + invented(draw, 30))) for i in range(200)]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(pairs) <= 2 * len(rows)
+
+
 def test_odd_rows(odd_documents, no_documents):
     assert repeated_passages(odd_documents).count() == 0
     kept = without_passages(odd_documents, repeated_passages(odd_documents))
