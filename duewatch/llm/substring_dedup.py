@@ -101,7 +101,8 @@ def dense_parts(first: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
 
 def shared_stretches(one: np.ndarray, other: np.ndarray, offsets: list[int], shortest: int) -> list[tuple[int, int]]:
     """Stretches of the shingles ``one`` that ``other`` has too, compared at and
-    near each offset, as (first, end) places; near copies count as a whole."""
+    near each offset, as (first, end) places; near copies count as a whole, and none lies
+    in another."""
     firsts, ends, moved = [], [], []
     for offset in sorted({offset + shift for offset in offsets for shift in range(-SHIFT, SHIFT + 1)}):
         if min(len(one), len(other) - offset) <= max(0, -offset):
@@ -140,7 +141,11 @@ def shared_stretches(one: np.ndarray, other: np.ndarray, offsets: list[int], sho
         long = np.flatnonzero(end[a:b] - first[a:b] >= shortest) + a
         found += zip(first[long].tolist(), end[long].tolist(), strict=True)
         found += [part for part in dense_parts(first[a:b], end[a:b]) if part[1] - part[0] >= shortest and alike(*part)]
-    return sorted(set(found))
+    outermost = []
+    for part in sorted(found, key=lambda part: (part[0], -part[1])):
+        if not outermost or part[1] > outermost[-1][1]:
+            outermost.append(part)
+    return outermost
 
 
 def shared_rows(rows: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from duewatch.llm import substring_dedup
-from duewatch.llm.substring_dedup import compact_windows, repeated_passages, without_passages
+from duewatch.llm.substring_dedup import compact_windows, repeated_passages, shared_stretches, without_passages
 
 
 def invented(draw, count):
@@ -19,6 +19,16 @@ def test_windows_cover_every_stretch():
             assert low + int(values[low:high].argmin()) in places
 
 
+def test_no_stretch_lies_in_another():
+    one = np.arange(400, dtype=np.uint64)
+    other = one.copy()
+    for at in (60, *range(130, 240, 10), 260):
+        other[at : at + 5] += np.uint64(1000)
+    found = shared_stretches(one, other, [0], 46)
+    assert len(found) > 1 and found[0][0] == 0 and found[-1][1] == 400
+    assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(found, found[1:], strict=False))
+
+
 def test_every_passage_is_found(documents):
     texts = {row.doc_id: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), row.text or "")) for row in documents.collect()}
     first = {}
